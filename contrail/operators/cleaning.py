@@ -67,7 +67,7 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?
 def text_to_date(col) -> "F.Column":
     """'yyyy-MM-dd', optionally followed by a time, that is a real calendar date; else NULL."""
     c = C(col) if isinstance(col, str) else col
-    return F.when(c.rlike(DATE_TEXT), F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(DATE_TEXT), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
 
 
 def cast_columns(df: DataFrame) -> DataFrame:
