@@ -25,8 +25,13 @@ def materialize(df: DataFrame) -> tuple[DataFrame, int]:
 
 
 def attach(big: DataFrame, small: DataFrame, on, how: str = "left",
-           max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join BIG to SMALL, broadcasting SMALL only when its counted size is within MAX_ROWS."""
-    kept, rows = materialize(small)
-    side = F.broadcast(kept) if rows <= max_rows else kept
+           max_rows: int = MAX_BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
+    """Join BIG to SMALL, broadcasting SMALL only when its counted size is within MAX_ROWS.
+
+    ROWS, when given, is an already counted size of SMALL (for example a
+    projection of a materialised dimension), which saves counting it again.
+    """
+    if rows is None:
+        small, rows = materialize(small)
+    side = F.broadcast(small) if rows <= max_rows else small
     return big.join(side, on, how)

@@ -22,7 +22,7 @@ from contrail.functions.measures import (arrival_counters, count_when, departure
                                          rate_columns, reliability_score)
 from contrail.functions.rounding import mean_round, pct_or_zero, ratio_round
 from contrail.functions.schema import FLIGHT_COLUMNS
-from contrail.operators.joins import attach
+from contrail.operators.joins import attach, materialize
 
 C = F.col
 COUNTERS = ["n", "ontime_num", "ontime_den", "cancelled", "diverted"]
@@ -288,12 +288,25 @@ def delay_contribution(flights: DataFrame) -> DataFrame:
     return g.withColumn("DelayContributionPercent", pct_or_zero(C("DelayedFlights"), total))
 
 
-def delay_mart(base: DataFrame, airlines: DataFrame) -> DataFrame:
-    """Dashboard mart per year, month, airline, primary cause, delay category and season."""
-    keys = ["Year", "Month", "MarketingAirlineKey", "PrimaryDelayCause", "DelayCategory",
+def _mart_rows(flights: DataFrame, extra: dict) -> DataFrame:
+    cols = ["Year", "Month", "Marketing_Airline_Network", "ArrDel15", "Cancelled", "Diverted",
+            *[src for src, _ in MEAN_MEASURES]]
+    return flights.select(*cols, *[v.alias(k) for k, v in extra.items()])
+
+
+def delay_mart(flights: DataFrame, airlines: DataFrame) -> DataFrame:
+    """Dashboard mart per year, month, airline, primary cause, delay category and season.
+
+    Flights are grouped on the carrier code; its SHA-256 key and the airline
+    names are attached to the grouped rows.
+    """
+    keys = ["Year", "Month", "Marketing_Airline_Network", "PrimaryDelayCause", "DelayCategory",
             "SeasonIndicator"]
+    rows = _mart_rows(flights, {
+        "PrimaryDelayCause": fx.cause_columns()["PrimaryDelayCause"],
+        "DelayCategory": fx.delay_category(C("ArrDelay")), "SeasonIndicator": fx.season(C("Month"))})
     a = C("ArrDelay")
-    g = base.groupBy(*keys).agg(
+    g = rows.groupBy(*keys).agg(
         *_status_counts(),
         *[F.sum(src).alias(f"_s_{src}") for src, _ in MEAN_MEASURES],
         *[F.count(src).alias(f"_n_{src}") for src, _ in MEAN_MEASURES],
@@ -303,10 +316,13 @@ def delay_mart(base: DataFrame, airlines: DataFrame) -> DataFrame:
         count_when((a >= 60) & (a < 120)).alias("Delay_60_120"),
         count_when(a >= 120).alias("Delay_120_Plus"),
     )
-    window = Window.partitionBy("Year", "Month", "MarketingAirlineKey")
+    # The share window runs over grouped rows: causes x categories x seasons per airline-month.
+    window = Window.partitionBy("Year", "Month", "Marketing_Airline_Network")
     out = g.select(
-        *keys, "TotalFlights", "OnTimeFlights", "DelayedFlights", "CancelledFlights",
-        "DivertedFlights",
+        "Year", "Month", "Marketing_Airline_Network",
+        fx.hash_key(C("Marketing_Airline_Network")).alias("MarketingAirlineKey"),
+        "PrimaryDelayCause", "DelayCategory", "SeasonIndicator",
+        "TotalFlights", "OnTimeFlights", "DelayedFlights", "CancelledFlights", "DivertedFlights",
         *[ratio_round(C(f"_s_{src}"), C(f"_n_{src}"), 2).alias(name) for src, name in MEAN_MEASURES],
         *[F.coalesce(C(f"_s_{src}"), F.lit(0)).cast("bigint").alias(f"{src}Minutes")
           for src in ["CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay"]],
@@ -321,30 +337,40 @@ def delay_mart(base: DataFrame, airlines: DataFrame) -> DataFrame:
         pct_or_zero(C("DelayedFlights"), F.sum("DelayedFlights").over(window))
         .alias("DelayContributionPercent"),
     )
-    names = airlines.select(C("AirlineKey").alias("MarketingAirlineKey"),
-                            "AirlineCode", "AirlineName", "AirlineLabel")
-    return attach(out, names, "MarketingAirlineKey", "left")
+    airlines, n_airlines = materialize(airlines)
+    names = airlines.select(C("AirlineCode").alias("Marketing_Airline_Network"), "AirlineCode",
+                            "AirlineName", "AirlineLabel")
+    return attach(out, names, "Marketing_Airline_Network", "left", rows=n_airlines).drop(
+        "Marketing_Airline_Network")
 
 
-def reliability_mart(base: DataFrame, airlines: DataFrame, airports: DataFrame,
+def reliability_mart(flights: DataFrame, airlines: DataFrame, airports: DataFrame,
                      routes: DataFrame) -> DataFrame:
     """Mart per year, month, marketing airline and route, carrying all-time dimension metrics.
 
-    Flights are grouped on keys first; the four dimension lookups then join
-    one row per group instead of one row per flight.
+    Flights are grouped on codes first (map-side partial aggregation); keys are
+    hashed and the four dimension lookups joined on the grouped rows, one per
+    group instead of one per flight.
     """
-    keys = ["Year", "Month", "MarketingAirlineKey", "RouteKey", "StatePair",
-            "OriginAirportKey", "DestAirportKey"]
-    g = base.groupBy(*keys).agg(
+    keys = ["Year", "Month", "Marketing_Airline_Network", "Route", "StatePair", "Origin", "Dest"]
+    rows = _mart_rows(flights, {
+        "Route": fx.route_name(C("Origin"), C("Dest")), "Origin": C("Origin"), "Dest": C("Dest"),
+        "StatePair": fx.route_name(C("OriginState"), C("DestState")),
+        "_completed": fx.is_completed()})
+    g = rows.groupBy(*keys).agg(
         *_status_counts(),
-        count_when(C("CompletedFlightFlag") == 1).alias("CompletedFlights"),
+        F.count_if(C("_completed")).alias("CompletedFlights"),
         *[F.sum(src).alias(f"_s_{src}") for src, _ in MEAN_MEASURES],
         *[F.count(src).alias(f"_n_{src}") for src, _ in MEAN_MEASURES],
     )
     causes = ["CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay"]
     facts = g.select(
-        *keys, "TotalFlights", "OnTimeFlights", "DelayedFlights", "CancelledFlights",
-        "DivertedFlights", "CompletedFlights",
+        *keys,
+        fx.hash_key(C("Marketing_Airline_Network")).alias("MarketingAirlineKey"),
+        F.sha2(C("Route"), 256).alias("RouteKey"),
+        fx.hash_key(C("Origin")).alias("OriginAirportKey"), fx.hash_key(C("Dest")).alias("DestAirportKey"),
+        "TotalFlights", "OnTimeFlights", "DelayedFlights", "CancelledFlights", "DivertedFlights",
+        "CompletedFlights",
         *[ratio_round(C(f"_s_{src}"), C(f"_n_{src}"), 2).alias(name) for src, name in MEAN_MEASURES],
         *[F.coalesce(C(f"_s_{c}"), F.lit(0)).cast("bigint").alias(f"{c}Minutes") for c in causes],
         pct_or_zero(C("DelayedFlights"), C("TotalFlights")).alias("DelayRate"),
@@ -354,30 +380,33 @@ def reliability_mart(base: DataFrame, airlines: DataFrame, airports: DataFrame,
         pct_or_zero(C("CompletedFlights"), C("TotalFlights")).alias("CompletionRate"),
         fx.year_month_text(C("Year"), C("Month")).alias("YearMonth"),
     )
+    airlines, n_airlines = materialize(airlines)
+    airports, n_airports = materialize(airports)
+    routes, n_routes = materialize(routes)
     airline_dim = airlines.select(
-        C("AirlineKey").alias("MarketingAirlineKey"), "AirlineCode", "AirlineName", "AirlineLabel",
+        C("AirlineCode").alias("Marketing_Airline_Network"), "AirlineCode", "AirlineName", "AirlineLabel",
         *[C(c).alias(f"Airline{c}") for c in ["FlightCount", "OnTimeRate", "CancellationRate",
                                                "DiversionRate", "ReliabilityScore"]])
     route_dim = routes.select(
-        "RouteKey", "StatePair", "Route", C("Origin").alias("OriginAirportCode"),
-        C("Dest").alias("DestAirportCode"),
+        "Route", "StatePair",
         *[C(c).alias(f"Route{c}") for c in ["FlightCount", "AverageDelay", "OnTimeRate",
                                              "CancellationRate", "DiversionRate", "ReliabilityScore"]])
     airport_metrics = ["DepartureFlightCount", "ArrivalFlightCount", "DepartureOnTimeRate",
                        "ArrivalOnTimeRate", "DepartureCancellationRate", "DepartureDiversionRate",
                        "AverageArrivalDelay", "DepartureReliabilityScore", "ArrivalReliabilityScore"]
 
-    def airport_side(prefix: str) -> DataFrame:
+    def airport_side(prefix: str, code: str) -> DataFrame:
         return airports.select(
-            C("AirportKey").alias(f"{prefix}AirportKey"), C("CityName").alias(f"{prefix}City"),
-            C("StateName").alias(f"{prefix}State"), C("StateCode").alias(f"{prefix}StateCode"),
-            C("Region").alias(f"{prefix}Region"),
+            C("AirportCode").alias(code), C("AirportCode").alias(f"{prefix}AirportCode"),
+            C("CityName").alias(f"{prefix}City"), C("StateName").alias(f"{prefix}State"),
+            C("StateCode").alias(f"{prefix}StateCode"), C("Region").alias(f"{prefix}Region"),
             *[C(m).alias(f"{prefix}{m}") for m in airport_metrics])
 
-    out = attach(facts, airline_dim, "MarketingAirlineKey", "left")
-    out = attach(out, route_dim, ["RouteKey", "StatePair"], "left")
-    out = attach(out, airport_side("Origin"), "OriginAirportKey", "left")
-    return attach(out, airport_side("Dest"), "DestAirportKey", "left")
+    out = attach(facts, airline_dim, "Marketing_Airline_Network", "left", rows=n_airlines)
+    out = attach(out, route_dim, ["Route", "StatePair"], "left", rows=n_routes)
+    out = attach(out, airport_side("Origin", "Origin"), "Origin", "left", rows=n_airports)
+    out = attach(out, airport_side("Dest", "Dest"), "Dest", "left", rows=n_airports)
+    return out.drop("Marketing_Airline_Network", "Origin", "Dest")
 
 
 def flights_enriched(fact: DataFrame, airlines: DataFrame, airports: DataFrame,
@@ -387,6 +416,8 @@ def flights_enriched(fact: DataFrame, airlines: DataFrame, airports: DataFrame,
     The dimensions are counted before they are broadcast (see ``attach``); the
     airport dimension is joined twice, once per role.
     """
+    airlines, n_airlines = materialize(airlines)
+    airports, n_airports = materialize(airports)
     airline_dim = airlines.select(C("AirlineKey").alias("MarketingAirlineKey"), "AirlineCode",
                                   "AirlineName", "AirlineLabel",
                                   C("ReliabilityScore").alias("AirlineReliabilityScore"))
@@ -400,7 +431,7 @@ def flights_enriched(fact: DataFrame, airlines: DataFrame, airports: DataFrame,
     route_dim = (routes.groupBy("RouteKey")
                  .agg(F.min("Route").alias("Route"),
                       F.min("ReliabilityScore").alias("RouteReliabilityScore")))
-    out = attach(fact, airline_dim, "MarketingAirlineKey", "left")
-    out = attach(out, airport_side("Origin"), "OriginAirportKey", "left")
-    out = attach(out, airport_side("Dest"), "DestAirportKey", "left")
+    out = attach(fact, airline_dim, "MarketingAirlineKey", "left", rows=n_airlines)
+    out = attach(out, airport_side("Origin"), "OriginAirportKey", "left", rows=n_airports)
+    out = attach(out, airport_side("Dest"), "DestAirportKey", "left", rows=n_airports)
     return attach(out, route_dim, "RouteKey", "left")

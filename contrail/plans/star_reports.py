@@ -21,10 +21,15 @@ def _flights(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_flights(spark, base_dir)
 
 
+def _rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flights for jobs that return one row per flight (per-row work is spread over cores)."""
+    return read_flights(spark, base_dir, spread_rows=True)
+
+
 # ------------------------------------------------------------ row features
 def clock_features(spark, base_dir):
     """Hour, minute, 'HH:MM' and scheduled duration from the HHMM schedule clocks."""
-    df = _flights(spark, base_dir).select("CRSDepTime", "CRSArrTime").withColumns(fx.clock_columns())
+    df = _rows(spark, base_dir).select("CRSDepTime", "CRSArrTime").withColumns(fx.clock_columns())
     return df.select(
         "CRSDepTime", "CRSArrTime", "DepartureHour", "DepartureMinute", "DepartureTimeHHMM",
         "ArrivalHour", "ArrivalMinute", "ArrivalTimeHHMM",
@@ -34,7 +39,7 @@ def clock_features(spark, base_dir):
 
 def calendar_period_features(spark, base_dir):
     """Weekend, season, month labels, day periods and peak-hour flag per flight."""
-    df = _flights(spark, base_dir).select("Year", "Month", "DayOfWeek", "CRSDepTime", "CRSArrTime")
+    df = _rows(spark, base_dir).select("Year", "Month", "DayOfWeek", "CRSDepTime", "CRSArrTime")
     dep_hour = fx.clock_parts(C("CRSDepTime"))[0]
     arr_hour = fx.clock_parts(C("CRSArrTime"))[0]
     return df.select(
@@ -47,43 +52,43 @@ def calendar_period_features(spark, base_dir):
 
 def duration_distance_features(spark, base_dir):
     """Total flight time, speed, duration and distance categories per flight."""
-    df = _flights(spark, base_dir).select("Distance", "AirTime", "TaxiOut", "TaxiIn")
+    df = _rows(spark, base_dir).select("Distance", "AirTime", "TaxiOut", "TaxiIn")
     return df.withColumns(fx.duration_distance_columns())
 
 
 def delay_status_features(spark, base_dir):
     """Delay presence flags, performance types, delay category and status per flight."""
-    df = _flights(spark, base_dir).select("DepDelay", "ArrDelay", "Cancelled", "Diverted")
+    df = _rows(spark, base_dir).select("DepDelay", "ArrDelay", "Cancelled", "Diverted")
     return df.withColumns(fx.delay_status_columns())
 
 
 def primary_delay_cause(spark, base_dir):
     """Filled cause minutes, their total, and the largest cause per flight."""
     cols = fx.cause_columns()
-    return _flights(spark, base_dir).select(*[v.alias(k) for k, v in cols.items()])
+    return _rows(spark, base_dir).select(*[v.alias(k) for k, v in cols.items()])
 
 
 def carrier_features(spark, base_dir):
     """Codeshare flag and carrier names and labels for both roles."""
-    df = _flights(spark, base_dir).select(
+    df = _rows(spark, base_dir).select(
         "Marketing_Airline_Network", "Operating_Airline", "Operated_or_Branded_Code_Share_Partners")
     return df.withColumns(fx.carrier_columns())
 
 
 def route_region_features(spark, base_dir):
     """Route, state pair, intra-state flag and census regions per flight."""
-    df = _flights(spark, base_dir).select("Origin", "Dest", "OriginState", "DestState")
+    df = _rows(spark, base_dir).select("Origin", "Dest", "OriginState", "DestState")
     return df.withColumns({**fx.route_columns(), **fx.region_columns()})
 
 
 def flight_keys(spark, base_dir):
     """Readable flight key, date key and hashed dimension keys per flight."""
-    return _flights(spark, base_dir).select(*[v.alias(k) for k, v in fx.key_columns().items()])
+    return _rows(spark, base_dir).select(*[v.alias(k) for k, v in fx.key_columns().items()])
 
 
 def extended_features(spark, base_dir):
     """Exploratory calendar, air-time and ground-time features per flight."""
-    df = _flights(spark, base_dir).select("FlightDate", "AirTime", "Distance", "TaxiOut", "TaxiIn")
+    df = _rows(spark, base_dir).select("FlightDate", "AirTime", "Distance", "TaxiOut", "TaxiIn")
     out = df.withColumns(fx.extended_columns())
     return out.select("FlightDate", "WeekOfYear", "MonthName", "DayName", "AirTimeHours",
                       "AirTimeCategory", "DistanceKM", "GroundTime", "LongFlightFlag",
@@ -92,7 +97,7 @@ def extended_features(spark, base_dir):
 
 def gold_base(spark, base_dir):
     """All 35 flight columns plus the 52 derived features."""
-    return star.gold_base(_flights(spark, base_dir))
+    return star.gold_base(_rows(spark, base_dir))
 
 
 # --------------------------------------------------------------- star schema
@@ -118,7 +123,7 @@ def dim_route(spark, base_dir):
 
 def fact_flights(spark, base_dir):
     """55-column flight fact table."""
-    return star.fact_flights(star.gold_base(_flights(spark, base_dir)))
+    return star.fact_flights(star.gold_base(_rows(spark, base_dir)))
 
 
 def fact_integrity_check(spark, base_dir):
@@ -140,20 +145,20 @@ def delay_contribution(spark, base_dir):
 def delay_mart(spark, base_dir):
     """Delay dashboard mart."""
     flights = _flights(spark, base_dir)
-    return star.delay_mart(star.gold_base(flights), star.dim_airline(flights))
+    return star.delay_mart(flights, star.dim_airline(flights))
 
 
 def reliability_mart(spark, base_dir):
     """Reliability dashboard mart per year, month, airline and route."""
     flights = _flights(spark, base_dir)
-    return star.reliability_mart(star.gold_base(flights), star.dim_airline(flights),
-                                 star.dim_airport(flights), star.dim_route(flights))
+    return star.reliability_mart(flights, star.dim_airline(flights), star.dim_airport(flights),
+                                 star.dim_route(flights))
 
 
 def flights_enriched(spark, base_dir):
     """Fact rows joined to airline, airport (both roles) and route attributes."""
     flights = _flights(spark, base_dir)
-    return star.flights_enriched(star.fact_flights(star.gold_base(flights)),
+    return star.flights_enriched(star.fact_flights(star.gold_base(_rows(spark, base_dir))),
                                  star.dim_airline(flights), star.dim_airport(flights),
                                  star.dim_route(flights))
 

@@ -36,8 +36,8 @@ def build_gold(flights: DataFrame) -> dict[str, DataFrame]:
         **dims,
         "fact_flights": star.fact_flights(base),
         "ml_dataset": training.ml_dataset(flights, base),
-        "delay_mart": star.delay_mart(base, dims["dim_airline"]),
-        "reliability_mart": star.reliability_mart(base, dims["dim_airline"], dims["dim_airport"],
+        "delay_mart": star.delay_mart(flights, dims["dim_airline"]),
+        "reliability_mart": star.reliability_mart(flights, dims["dim_airline"], dims["dim_airport"],
                                                   dims["dim_route"]),
     }
 
@@ -95,7 +95,7 @@ def reporting_views(spark: SparkSession, flights: DataFrame) -> dict[str, DataFr
     airlines = materialize(star.dim_airline(flights))[0]
     airports = materialize(star.dim_airport(flights))[0]
     routes = materialize(star.dim_route(flights))[0]
-    mart = star.reliability_mart(star.gold_base(flights), airlines, airports, routes)
+    mart = star.reliability_mart(flights, airlines, airports, routes)
     return {
         "airline_kpi_summary": views.airline_kpi_summary(flights, airlines),
         "top20_routes_per_airline_year": views.top_routes_per_airline_year(flights, airlines, routes),

@@ -13,14 +13,34 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Scan one Parquet table; Catalyst pushes filters and prunes columns into the scan."""
-    return spark.read.parquet(table_path(base_dir, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A table stored as one large row group scans as a single task, which would
+    run every row-level expression serially.  Large tables scan as many
+    partitions and are returned untouched, so no shuffle is added at scale.
+    Filters and column pruning still reach the Parquet scan below the
+    repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
+    """Scan one Parquet table; Catalyst pushes filters and prunes columns into the scan.
+
+    ``spread_rows`` is for jobs whose cost is per-row expressions rather than an
+    aggregation (which already reduces rows inside the scan task).
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    return spread(df) if spread_rows else df
 
 
-def read_flights(spark: SparkSession, base_dir: str) -> DataFrame:
+def read_flights(spark: SparkSession, base_dir: str, spread_rows: bool = False) -> DataFrame:
     """The typed 35-column flight table."""
-    return read_table(spark, base_dir, "flight_records")
+    return read_table(spark, base_dir, "flight_records", spread_rows)
 
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
