@@ -233,15 +233,23 @@ def _code_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def category_index(df: DataFrame, cols: list[str] = INDEX_COLUMNS, train_end: str = TRAIN_END) -> DataFrame:
-    """Frequency-ordered codes (ties by value) fitted on Train rows, plus an 'unseen' code per column."""
-    counts = _code_pairs(train_rows(df, train_end), cols).groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("train_count"))
+    """Frequency-ordered codes (ties by value) fitted on Train rows, plus one extra code per
+    column for unseen or missing values, whose train_count is the Train rows missing the value."""
+    rows = train_rows(df, train_end)
+    pairs = rows.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"),
+                 (fx.route_name(C("Origin"), C("Dest")) if c == "Route" else C(c)).cast("string").alias("value"))
+        for c in cols])).alias("p")).select("p.*")
+    counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("train_count"))
+    seen = counts.where(C("value").isNotNull())
     w = Window.partitionBy("column_name").orderBy(C("train_count").desc(), C("value").asc())
-    ranked = counts.select("column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("value_index"),
-                           "train_count")
-    unseen = ranked.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("value_index")).select(
-        "column_name", F.lit(None).cast("string").alias("value"), "value_index",
-        F.lit(0).cast("bigint").alias("train_count"))
+    ranked = seen.select("column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("value_index"),
+                         "train_count")
+    missing = counts.groupBy("column_name").agg(
+        F.count_if(C("value").isNotNull()).cast("int").alias("value_index"),
+        F.coalesce(F.sum(F.when(C("value").isNull(), C("train_count"))), F.lit(0)).cast("bigint")
+        .alias("train_count"))
+    unseen = missing.select("column_name", F.lit(None).cast("string").alias("value"), "value_index", "train_count")
     return ranked.unionByName(unseen)
 
 

@@ -189,6 +189,15 @@ def select_and_refit(spark, base_dir, threshold: float = 0.01):
     return spark.createDataFrame(rows, "feature string, screening_importance double, kept boolean, refit_auc double")
 
 
+def shapley_attribution(spark, base_dir, samples: int = 3):
+    """Sampled Shapley contributions of each input to every Validation flight's delay probability."""
+    frame = md.model_frame(_flights(spark, base_dir))
+    model = delay_model(spark, base_dir)
+    valid = frame.where(C("DatasetSplit") == "Validation")
+    train = frame.where(C("DatasetSplit") == "Train")
+    return md.shapley_attribution(model, valid, train, tr.ML_KEY, samples=samples)
+
+
 def train_boosted_model(spark, base_dir):
     """Class-weighted boosted trees on alphabetical codes and median-filled inputs; test-side quality."""
     flights = _flights(spark, base_dir)
