@@ -198,10 +198,14 @@ def flight_status(cancelled: Column, diverted: Column) -> Column:
 
 
 def is_completed(cancelled: Column = None, diverted: Column = None) -> Column:
-    """Cancelled = 0 and Diverted = 0; a NULL flag is not completed (NULL -> false)."""
+    """Cancelled = 0 and Diverted = 0.
+
+    A NULL flag yields NULL, which filters, conditional counts and CASE all read
+    as false; keeping the plain comparison lets the filter reach the Parquet scan.
+    """
     c = C("Cancelled") if cancelled is None else cancelled
     d = C("Diverted") if diverted is None else diverted
-    return F.coalesce((c == 0) & (d == 0), F.lit(False))
+    return (c == 0) & (d == 0)
 
 
 def delay_status_columns() -> dict[str, Column]:

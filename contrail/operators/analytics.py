@@ -165,21 +165,35 @@ def traffic_volume(df: DataFrame) -> DataFrame:
     return rows.groupBy("grouping", "key1", "key2").agg(F.count(F.lit(1)).alias("flights"))
 
 
-def busiest_pairs(df: DataFrame, k: int = 10) -> DataFrame:
-    """Busiest directed state and city pairs, same-place pairs excluded."""
+def busiest_pairs(df: DataFrame, k: int = 10, exclude_same: bool = True) -> DataFrame:
+    """Busiest directed state and city pairs; same-place pairs are excluded unless asked for."""
     rows = df.select(F.explode(F.array(
         F.struct(F.lit("state").alias("level"), C("OriginState").alias("origin"),
                  C("DestState").alias("destination")),
         F.struct(F.lit("city").alias("level"), C("OriginCityName").alias("origin"),
                  C("DestCityName").alias("destination")))).alias("p")).select("p.*")
-    g = (rows.where(C("origin").isNotNull() & C("destination").isNotNull()
-                    & (C("origin") != C("destination")))
+    keep = C("origin").isNotNull() & C("destination").isNotNull()
+    if exclude_same:
+        keep = keep & (C("origin") != C("destination"))
+    g = (rows.where(keep)
          .groupBy("level", "origin", "destination").agg(F.count(F.lit(1)).alias("flights")))
     w = Window.partitionBy("level").orderBy(C("flights").desc(), C("origin"), C("destination"))
     return (g.withColumn("pair_rank", F.row_number().over(w)).where(C("pair_rank") <= k)
             .select("level", C("pair_rank").cast("int"), "origin", "destination", "flights"))
 
 
+def delay_ranking(df: DataFrame, keys: list[str], measure: str = "ArrDelay", k: int | None = None,
+                  min_flights: int = 1) -> DataFrame:
+    """Groups of KEYS ranked by the rounded mean of MEASURE (NULL last, ties by keys); optional top k."""
+    g = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("flights"), _mean(measure).alias("avg_delay"))
+         .where(C("flights") >= min_flights))
+    order = [C("avg_delay").desc_nulls_last()] + [C(c).asc() for c in keys]
+    if k is not None:
+        g = g.orderBy(*order).limit(k)
+    # The ranking runs over one row per group (or over the k kept rows).
+    return g.withColumn("delay_rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
 def origin_delay_ranking(df: DataFrame) -> DataFrame:
     """Origins ranked by rounded mean departure delay (NULL last, ties by code)."""
     g = df.groupBy("Origin").agg(F.count(F.lit(1)).alias("flights"), _mean("DepDelay").alias("avg_dep_delay"))

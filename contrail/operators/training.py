@@ -31,8 +31,12 @@ def labelled(df: DataFrame) -> DataFrame:
 
 
 def in_train(train_end: str = TRAIN_END):
-    """FlightDate on or before the end of training (NULL dates excluded)."""
-    return F.coalesce(C("FlightDate") <= F.lit(dt.date.fromisoformat(train_end)), F.lit(False))
+    """FlightDate on or before the end of training (NULL dates excluded).
+
+    A plain comparison, so the filter reaches the Parquet scan (row-group
+    statistics skip later data).
+    """
+    return C("FlightDate") <= F.lit(dt.date.fromisoformat(train_end))
 
 
 def train_rows(df: DataFrame, train_end: str = TRAIN_END) -> DataFrame:

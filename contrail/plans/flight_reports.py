@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators import analytics as an
 from contrail.operators import cleaning
@@ -95,3 +96,15 @@ hourly_profile = _job(an.hourly_profile, "hourly_profile")
 departure_punctuality = _job(an.departure_punctuality, "departure_punctuality")
 network_kpis = _job(an.network_kpis, "network_kpis")
 operations_kpis = _job(an.operations_kpis, "operations_kpis")
+
+
+def route_delay_ranking(spark: SparkSession, base_dir: str, min_flights: int = 500) -> DataFrame:
+    """Directed routes with at least MIN_FLIGHTS flights ranked by mean arrival delay."""
+    return an.delay_ranking(read_flights(spark, base_dir), ["Origin", "Dest"], "ArrDelay",
+                            min_flights=min_flights)
+
+
+def carrier_delay_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Marketing carriers ranked by mean arrival delay."""
+    flights = read_flights(spark, base_dir).where(F.col("Marketing_Airline_Network").isNotNull())
+    return an.delay_ranking(flights, ["Marketing_Airline_Network"], "ArrDelay")

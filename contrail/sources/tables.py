@@ -74,3 +74,8 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder for one run of JOB inside the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def read_lookup(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A headed CSV lookup with a declared schema; empty numeric fields read as NULL."""
+    return spark.read.option("header", True).option("emptyValue", None).schema(schema).csv(path)

@@ -89,3 +89,20 @@ def test_exact_auc_matches_pair_count(spark):
     neg = [p for y, p in data if y == 0]
     want = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg) / (len(pos) * len(neg))
     assert math.isclose(exact_auc(df).first()[0], want)
+
+
+def test_shapley_rows_cover_every_input(spark, sf0001, trained):
+    from contrail.operators import models
+    out = model_jobs.shapley_attribution(spark, sf0001, samples=1)
+    per_row = out.groupBy(*training.ML_KEY).agg(F.count(F.lit(1)).alias("n"),
+                                                 F.sum("contribution").alias("total"))
+    n_inputs = len(models.feature_names())
+    for r in per_row.collect():
+        assert r.n % n_inputs == 0
+        assert -1.0 - 1e-9 <= r.total / (r.n // n_inputs) <= 1.0 + 1e-9
+
+
+def test_select_and_refit_is_consistent(spark, sf0001):
+    rows = model_jobs.select_and_refit(spark, sf0001).collect()
+    assert rows and all(r.kept == (r.screening_importance > 0.01) for r in rows)
+    assert len({r.refit_auc for r in rows}) == 1
