@@ -1,4 +1,4 @@
-"""Cleaning and contract checks for flight tables: names, projection, casts, de-duplication."""
+"""Cleaning and schema checks for flight tables: names, projection, casts, de-duplication."""
 
 from __future__ import annotations
 
