@@ -1,12 +1,19 @@
 """Continuous ingestion of landed raw flight rows into the typed layer.
 
-A Structured Streaming query reads newly landed Parquet files, removes exact
-repeats (equal in every raw column, including the landing time and file) with a
-watermark on ``_ingested_at`` so the de-duplication state stays bounded, casts
-the rows like the batch job, and appends them to a Parquet table partitioned by
-Year.  The checkpoint folder holds source offsets, de-duplication state and the
-file sink's commit log, so a stopped or failed query resumes where it left off
-with nothing lost and nothing written twice.
+A Structured Streaming query reads newly landed Parquet files and hands each
+micro-batch to ``append_batch``, which
+
+* removes exact repeats inside the batch (rows equal in every raw column,
+  including the landing time and file) with a grouped aggregate that is reduced
+  map-side, so even a huge group of identical copies never lands in one task;
+* drops rows already stored, by an anti-join on a content hash against the
+  stored rows of the batch's landing-time range (Parquet statistics skip the
+  rest);
+* casts the rows like the batch job and appends them, partitioned by Year.
+
+Each append is one Spark write, committed all-or-nothing.  The checkpoint keeps
+the source offsets; when a stopped or failed query replays its last batch, the
+anti-join finds those rows already stored and nothing is written twice.
 """
 
 from __future__ import annotations
@@ -15,18 +22,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from contrail.functions.schema import FLIGHT_COLUMNS
 from contrail.sources.bronze import to_silver
 
 C = F.col
 META = ["_ingested_at", "_source_file"]
+ROW_HASH = "_row_sha"
+
+
+def with_row_hash(raw: DataFrame) -> DataFrame:
+    """SHA-256 of the whole raw row (every column, NULLs distinguished from text)."""
+    return raw.withColumn(ROW_HASH, F.sha2(F.to_json(F.struct(*[C(f"`{c}`") for c in raw.columns])), 256))
 
 
-def typed_stream(raw: DataFrame, watermark: str = "7 days") -> DataFrame:
-    """Raw streaming rows -> de-duplicated, typed rows with ingestion metadata."""
-    row_hash = F.sha2(F.to_json(F.struct(*[C(f"`{c}`") for c in raw.columns])), 256)
-    deduped = (raw.withColumn("_row_sha", row_hash).withWatermark("_ingested_at", watermark)
-               .dropDuplicates(["_row_sha", "_ingested_at"]).drop("_row_sha"))
-    return to_silver(deduped, extra=META)
+def _stored(spark: SparkSession, sink_dir: str):
+    try:
+        return spark.read.parquet(sink_dir)
+    except Exception:
+        return None
+
+
+def append_batch(batch: DataFrame, sink_dir: str) -> None:
+    """De-duplicate one micro-batch, drop rows already stored, cast and append."""
+    spark = batch.sparkSession
+    keyed = with_row_hash(batch)
+    first = [F.first(c).alias(c) for c in keyed.columns if c != ROW_HASH]
+    unique = keyed.groupBy(ROW_HASH).agg(*first)
+    stored = _stored(spark, sink_dir)
+    if stored is not None:
+        span = unique.agg(F.min("_ingested_at"), F.max("_ingested_at")).first()
+        if span[0] is None:
+            return
+        seen = stored.where(C("_ingested_at").between(span[0], span[1])).select(ROW_HASH)
+        unique = unique.join(seen, ROW_HASH, "left_anti")
+    typed = to_silver(unique, extra=META + [ROW_HASH])
+    typed.write.mode("append").partitionBy("Year").parquet(sink_dir)
 
 
 def start_ingest(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
@@ -43,15 +73,13 @@ def start_ingest(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    typed = typed_stream(reader.parquet(source_dir))
-    writer = (typed.writeStream.format("parquet").outputMode("append").partitionBy("Year")
+    writer = (reader.parquet(source_dir).writeStream
+              .foreachBatch(lambda batch, _batch_id: append_batch(batch, sink_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(sink_dir)
+    return writer.start()
 
 
 def read_ingested(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The committed typed rows in column order (the sink's log hides uncommitted files)."""
-    from contrail.functions.schema import FLIGHT_COLUMNS
-
+    """The stored typed rows in column order."""
     return spark.read.parquet(sink_dir).select(*FLIGHT_COLUMNS, *META)

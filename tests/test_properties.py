@@ -228,3 +228,13 @@ def test_stream_survives_restarts(spark, sf0001, tmp_path):
     want = bronze.to_silver(feed.dropDuplicates(), extra=ingest.META)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_replayed_batch_writes_nothing_twice(spark, sf0001, tmp_path):
+    feed = spark.read.parquet(f"{sf0001}/flight_feed.parquet")
+    sink = str(tmp_path / "sink")
+    ingest.append_batch(feed, sink)
+    first = ingest.read_ingested(spark, sink).count()
+    # The same batch delivered again, as after a failure between write and commit.
+    ingest.append_batch(feed, sink)
+    assert ingest.read_ingested(spark, sink).count() == first == feed.dropDuplicates().count()
