@@ -69,8 +69,12 @@ def silver_to_gold(spark: SparkSession, flights: DataFrame, out_dir: str) -> Dat
 
 
 def register_gold(spark: SparkSession, base: str, database: str = "gold") -> DataFrame:
-    """Register each Gold folder as a catalog table and discover its Year/Month partitions."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    """Register each Gold folder as a catalog table and discover its Year/Month partitions.
+
+    The tables are external (their data stays in BASE); the database's own
+    folder is placed beside them.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{base.rstrip('/')}/_catalog/{database}.db'")
     for name in GOLD_TABLES:
         path = f"{base.rstrip('/')}/{name}"
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
