@@ -5,8 +5,8 @@ Design notes for scale:
   so a hub airport or a dominant carrier never concentrates rows in one task)
   and only then join the small aggregates to each other.
 * Both carrier roles, or both airport roles, are read from one grouped "role
-  cube" so the flight table is scanned and shuffled once per dimension; Spark
-  reuses the identical exchange for every branch that reads the cube.
+  cube", persisted once (one row per code combination), so the flight table is
+  scanned and shuffled once per dimension and every branch reads the cube.
 * SHA-256 keys of codes are computed on the grouped rows, not per flight,
   wherever the fact row itself is not needed.
 """
@@ -148,6 +148,8 @@ def dim_airline(flights: DataFrame) -> DataFrame:
     """Carriers of either role with the arrival reliability of the flights they market."""
     cube = (flights.groupBy("Marketing_Airline_Network", "Operating_Airline")
             .agg(*arrival_counters()))
+    # Persist the small grouped cube so both branches read one scan of the flights.
+    cube, _ = materialize(cube)
     marketed = (cube.where(C("Marketing_Airline_Network").isNotNull())
                 .groupBy(C("Marketing_Airline_Network").alias("AirlineCode"))
                 .agg(*_sum_counters()))
@@ -182,6 +184,8 @@ def dim_airport(flights: DataFrame) -> DataFrame:
         F.sum("ArrDelay").alias("a_delay_sum"),
         F.count("ArrDelay").alias("a_delay_n"),
     )
+    # Persist the small grouped cube so all three branches read one scan of the flights.
+    cube, _ = materialize(cube)
     departures = cube.groupBy(C("Origin").alias("AirportCode")).agg(*_sum_counters("d_"))
     arrivals = cube.groupBy(C("Dest").alias("AirportCode")).agg(
         F.sum("d_n").alias("a_n"), F.sum("a_ontime_num").alias("a_ontime_num"),
