@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from contrail.functions import features as fx
 from contrail.functions.measures import count_when, reliability_score
 from contrail.functions.rounding import ratio_round
-from contrail.operators.joins import attach
+from contrail.operators.joins import attach, materialize
 
 C = F.col
 TRAIN_END = "2023-12-31"
@@ -125,8 +125,12 @@ HISTORY_COLUMNS = [
 
 
 def history_lookups(flights: DataFrame, train_end: str = TRAIN_END) -> dict[str, DataFrame]:
-    """Small per-entity lookups of scores, counts and rates, keyed as they are joined."""
-    h = entity_history(flights, train_end)
+    """Small per-entity lookups of scores, counts and rates, keyed as they are joined.
+
+    The grouped history (entities x 13 month slots) is persisted once, so the
+    seven lookups read one scan of the flights.
+    """
+    h, _ = materialize(entity_history(flights, train_end))
     arr = reliability_score(C("arr_on"), C("arr_den"), C("cancelled"), C("diverted"), C("n"))
     dep = reliability_score(C("dep_on"), C("dep_den"), C("cancelled"), C("diverted"), C("n"))
     dest = F.coalesce(ratio_round(C("arr_on").cast("decimal(38,0)") * 100, C("arr_den"), 2), F.lit(0.0))
