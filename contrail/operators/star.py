@@ -4,9 +4,10 @@ Design notes for scale:
 * Dimensions aggregate the flights first (partial aggregation on the map side,
   so a hub airport or a dominant carrier never concentrates rows in one task)
   and only then join the small aggregates to each other.
-* Both carrier roles, or both airport roles, are read from one grouped "role
-  cube", persisted once (one row per code combination), so the flight table is
-  scanned and shuffled once per dimension and every branch reads the cube.
+* Every dimension metric and mart measure is a sum of additive counters over
+  a grouped "flight cube" (one row per key combination), persisted once: a
+  dimension job scans the flights once, and the Gold build and the reliability
+  mart derive all three dimensions and the mart facts from one scan.
 * SHA-256 keys of codes are computed on the grouped rows, not per flight,
   wherever the fact row itself is not needed.
 """
@@ -18,14 +19,12 @@ from pyspark.sql import functions as F
 
 from contrail.functions import features as fx
 from contrail.functions.lookups import airline_label, airline_name, region
-from contrail.functions.measures import (arrival_counters, count_when, departure_counters,
-                                         rate_columns, reliability_score)
+from contrail.functions.measures import count_when, reliability_score
 from contrail.functions.rounding import mean_round, pct_or_zero, ratio_round
 from contrail.functions.schema import FLIGHT_COLUMNS
 from contrail.operators.joins import attach, materialize
 
 C = F.col
-COUNTERS = ["n", "ontime_num", "ontime_den", "cancelled", "diverted"]
 
 
 # ------------------------------------------------------------------ gold base
@@ -132,65 +131,74 @@ def dim_date(flights: DataFrame) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------- dim_airline
-def _sum_counters(prefix: str = "") -> list:
-    return [F.sum(f"{prefix}{c}").alias(f"{prefix}{c}") for c in COUNTERS]
+# ------------------------------------------------------------- flight cube
+CUBE_KEYS = ["Year", "Month", "Marketing_Airline_Network", "Operating_Airline",
+             "Origin", "OriginCityName", "OriginState", "OriginStateName",
+             "Dest", "DestCityName", "DestState", "DestStateName"]
+SUMMED = ["ArrDelay", "DepDelay", "CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay",
+          "LateAircraftDelay"]
 
 
-def airline_metrics(flights: DataFrame) -> DataFrame:
-    """Arrival reliability counters per marketing carrier code (NULL excluded)."""
-    return (flights.where(C("Marketing_Airline_Network").isNotNull())
-            .groupBy(C("Marketing_Airline_Network").alias("AirlineCode"))
-            .agg(*arrival_counters()))
+def flight_counters() -> list:
+    """Additive per-group counters from which every dimension metric and mart measure follows."""
+    arr_ok = fx.is_completed() & C("ArrDelay").isNotNull()
+    dep_ok = (C("Cancelled") == 0) & C("DepDelay").isNotNull()
+    return [
+        F.count(F.lit(1)).alias("n"),
+        count_when(arr_ok & (C("ArrDelay") <= 15)).alias("a_on"), count_when(arr_ok).alias("a_den"),
+        count_when(dep_ok & (C("DepDelay") <= 15)).alias("d_on"), count_when(dep_ok).alias("d_den"),
+        count_when(C("Cancelled") == 1).alias("cancelled"), count_when(C("Diverted") == 1).alias("diverted"),
+        count_when(C("ArrDel15") == 0).alias("ot15"), count_when(C("ArrDel15") == 1).alias("dl15"),
+        count_when(fx.is_completed()).alias("completed"),
+        *[F.sum(c).alias(f"s_{c}") for c in SUMMED], *[F.count(c).alias(f"c_{c}") for c in SUMMED],
+    ]
 
 
-def dim_airline(flights: DataFrame) -> DataFrame:
-    """Carriers of either role with the arrival reliability of the flights they market."""
-    cube = (flights.groupBy("Marketing_Airline_Network", "Operating_Airline")
-            .agg(*arrival_counters()))
-    # Persist the small grouped cube so both branches read one scan of the flights.
-    cube, _ = materialize(cube)
+COUNTER_NAMES = (["n", "a_on", "a_den", "d_on", "d_den", "cancelled", "diverted", "ot15", "dl15",
+                  "completed"] + [f"s_{c}" for c in SUMMED] + [f"c_{c}" for c in SUMMED])
+
+
+def summed(names=COUNTER_NAMES) -> list:
+    return [F.sum(c).alias(c) for c in names]
+
+
+def flight_cube(flights: DataFrame, keys: list[str] = CUBE_KEYS) -> DataFrame:
+    """Counters per month, carrier pair and airport pair with their attributes, persisted.
+
+    One scan and one shuffle of the flights; every dimension and the reliability
+    mart are then sums over this table, which has one row per distinct key
+    combination (map-side partial aggregation absorbs hubs and big carriers).
+    """
+    cube, _ = materialize(flights.groupBy(*keys).agg(*flight_counters()))
+    return cube
+
+
+def _airline_dim(cube: DataFrame) -> DataFrame:
     marketed = (cube.where(C("Marketing_Airline_Network").isNotNull())
                 .groupBy(C("Marketing_Airline_Network").alias("AirlineCode"))
-                .agg(*_sum_counters()))
+                .agg(*summed(["n", "a_on", "a_den", "cancelled", "diverted"])))
     codes = (cube.select(F.explode(F.array("Marketing_Airline_Network", "Operating_Airline"))
                          .alias("AirlineCode"))
              .where(C("AirlineCode").isNotNull()).distinct())
-    rates = rate_columns()
     return codes.join(marketed, "AirlineCode", "left").select(
-        F.sha2(C("AirlineCode"), 256).alias("AirlineKey"),
-        "AirlineCode",
+        F.sha2(C("AirlineCode"), 256).alias("AirlineKey"), "AirlineCode",
         airline_name(C("AirlineCode")).alias("AirlineName"),
         airline_label(C("AirlineCode")).alias("AirlineLabel"),
         F.coalesce(C("n"), F.lit(0)).cast("bigint").alias("FlightCount"),
-        rates["OnTimeRate"].alias("OnTimeRate"),
-        rates["CancellationRate"].alias("CancellationRate"),
-        rates["DiversionRate"].alias("DiversionRate"),
-        rates["ReliabilityScore"].alias("ReliabilityScore"),
+        ratio_round(C("a_on"), C("a_den"), 4).alias("OnTimeRate"),
+        ratio_round(C("cancelled"), C("n"), 4).alias("CancellationRate"),
+        ratio_round(C("diverted"), C("n"), 4).alias("DiversionRate"),
+        reliability_score(C("a_on"), C("a_den"), C("cancelled"), C("diverted"), C("n")).alias("ReliabilityScore"),
     )
 
 
-# --------------------------------------------------------------- dim_airport
-def dim_airport(flights: DataFrame) -> DataFrame:
-    """Airports of either role with attributes, departure and arrival reliability."""
-    eligible_arr = fx.is_completed() & C("ArrDelay").isNotNull()
-    cube = flights.groupBy(
-        "Origin", "OriginCityName", "OriginState", "OriginStateName",
-        "Dest", "DestCityName", "DestState", "DestStateName",
-    ).agg(
-        *departure_counters("d_"),
-        count_when(eligible_arr & (C("ArrDelay") <= 15)).alias("a_ontime_num"),
-        count_when(eligible_arr).alias("a_ontime_den"),
-        F.sum("ArrDelay").alias("a_delay_sum"),
-        F.count("ArrDelay").alias("a_delay_n"),
-    )
-    # Persist the small grouped cube so all three branches read one scan of the flights.
-    cube, _ = materialize(cube)
-    departures = cube.groupBy(C("Origin").alias("AirportCode")).agg(*_sum_counters("d_"))
+def _airport_dim(cube: DataFrame) -> DataFrame:
+    departures = cube.groupBy(C("Origin").alias("AirportCode")).agg(
+        F.sum("n").alias("d_n"), F.sum("d_on").alias("d_on"), F.sum("d_den").alias("d_den"),
+        F.sum("cancelled").alias("d_cancelled"), F.sum("diverted").alias("d_diverted"))
     arrivals = cube.groupBy(C("Dest").alias("AirportCode")).agg(
-        F.sum("d_n").alias("a_n"), F.sum("a_ontime_num").alias("a_ontime_num"),
-        F.sum("a_ontime_den").alias("a_ontime_den"), F.sum("a_delay_sum").alias("a_delay_sum"),
-        F.sum("a_delay_n").alias("a_delay_n"))
+        F.sum("n").alias("a_n"), F.sum("a_on").alias("a_on"), F.sum("a_den").alias("a_den"),
+        F.sum("s_ArrDelay").alias("a_delay_sum"), F.sum("c_ArrDelay").alias("a_delay_n"))
     roles = cube.select(F.explode(F.array(
         F.struct(C("Origin").alias("code"), C("OriginCityName").alias("city"),
                  C("OriginState").alias("state"), C("OriginStateName").alias("state_name")),
@@ -200,48 +208,67 @@ def dim_airport(flights: DataFrame) -> DataFrame:
     attrs = roles.groupBy(C("code").alias("AirportCode")).agg(
         F.min("city").alias("CityName"), F.min("state").alias("StateCode"),
         F.min("state_name").alias("StateName"))
-    d = rate_columns("d_")
     arr_present = C("a_n").isNotNull()
-    return (attrs.join(departures, "AirportCode", "left")
-            .join(arrivals, "AirportCode", "left")
-            .select(
-                F.sha2(C("AirportCode"), 256).alias("AirportKey"),
-                "AirportCode", "CityName", "StateCode", "StateName",
-                region(C("StateCode")).alias("Region"),
-                F.coalesce(C("d_n"), F.lit(0)).cast("bigint").alias("DepartureFlightCount"),
-                F.coalesce(C("a_n"), F.lit(0)).cast("bigint").alias("ArrivalFlightCount"),
-                d["OnTimeRate"].alias("DepartureOnTimeRate"),
-                ratio_round(C("a_ontime_num"), C("a_ontime_den"), 4).alias("ArrivalOnTimeRate"),
-                d["CancellationRate"].alias("DepartureCancellationRate"),
-                d["DiversionRate"].alias("DepartureDiversionRate"),
-                ratio_round(C("a_delay_sum"), C("a_delay_n"), 2).alias("AverageArrivalDelay"),
-                d["ReliabilityScore"].alias("DepartureReliabilityScore"),
-                F.when(arr_present, F.coalesce(
-                    ratio_round(C("a_ontime_num").cast("decimal(38,0)") * 100, C("a_ontime_den"), 2),
-                    F.lit(0.0))).alias("ArrivalReliabilityScore"),
-            ))
-
-
-# ----------------------------------------------------------------- dim_route
-def dim_route(flights: DataFrame) -> DataFrame:
-    """One row per directed route and state pair with arrival reliability."""
-    routes = flights.select(
+    return (attrs.join(departures, "AirportCode", "left").join(arrivals, "AirportCode", "left").select(
+        F.sha2(C("AirportCode"), 256).alias("AirportKey"),
+        "AirportCode", "CityName", "StateCode", "StateName", region(C("StateCode")).alias("Region"),
+        F.coalesce(C("d_n"), F.lit(0)).cast("bigint").alias("DepartureFlightCount"),
+        F.coalesce(C("a_n"), F.lit(0)).cast("bigint").alias("ArrivalFlightCount"),
+        ratio_round(C("d_on"), C("d_den"), 4).alias("DepartureOnTimeRate"),
+        ratio_round(C("a_on"), C("a_den"), 4).alias("ArrivalOnTimeRate"),
+        ratio_round(C("d_cancelled"), C("d_n"), 4).alias("DepartureCancellationRate"),
+        ratio_round(C("d_diverted"), C("d_n"), 4).alias("DepartureDiversionRate"),
+        ratio_round(C("a_delay_sum"), C("a_delay_n"), 2).alias("AverageArrivalDelay"),
+        reliability_score(C("d_on"), C("d_den"), C("d_cancelled"), C("d_diverted"), C("d_n"))
+        .alias("DepartureReliabilityScore"),
+        F.when(arr_present, F.coalesce(
+            ratio_round(C("a_on").cast("decimal(38,0)") * 100, C("a_den"), 2), F.lit(0.0)))
+        .alias("ArrivalReliabilityScore"),
+    ))
+
+
+def _route_dim(cube: DataFrame) -> DataFrame:
+    routes = cube.select(
         fx.route_name(C("Origin"), C("Dest")).alias("Route"), "Origin", "Dest",
-        fx.route_name(C("OriginState"), C("DestState")).alias("StatePair"),
-        "ArrDelay", "Cancelled", "Diverted")
+        fx.route_name(C("OriginState"), C("DestState")).alias("StatePair"), *COUNTER_NAMES)
     g = routes.groupBy("Route", "Origin", "Dest", "StatePair").agg(
-        *arrival_counters(), F.sum("ArrDelay").alias("delay_sum"),
-        F.count("ArrDelay").alias("delay_n"))
-    r = rate_columns()
+        *summed(["n", "a_on", "a_den", "cancelled", "diverted", "s_ArrDelay", "c_ArrDelay"]))
     return g.select(
         F.sha2(C("Route"), 256).alias("RouteKey"), "Route", "Origin", "Dest", "StatePair",
         C("n").cast("bigint").alias("FlightCount"),
-        ratio_round(C("delay_sum"), C("delay_n"), 2).alias("AverageDelay"),
-        r["OnTimeRate"].alias("OnTimeRate"), r["CancellationRate"].alias("CancellationRate"),
-        r["DiversionRate"].alias("DiversionRate"), r["ReliabilityScore"].alias("ReliabilityScore"),
+        ratio_round(C("s_ArrDelay"), C("c_ArrDelay"), 2).alias("AverageDelay"),
+        ratio_round(C("a_on"), C("a_den"), 4).alias("OnTimeRate"),
+        ratio_round(C("cancelled"), C("n"), 4).alias("CancellationRate"),
+        ratio_round(C("diverted"), C("n"), 4).alias("DiversionRate"),
+        reliability_score(C("a_on"), C("a_den"), C("cancelled"), C("diverted"), C("n")).alias("ReliabilityScore"),
     )
 
 
+def dimensions_from_cube(cube: DataFrame) -> dict[str, DataFrame]:
+    """Airline, airport and route dimensions as sums over a flight cube."""
+    return {"dim_airline": _airline_dim(cube), "dim_airport": _airport_dim(cube), "dim_route": _route_dim(cube)}
+
+
+# ------------------------------------------------------------ dimensions
+AIRPORT_KEYS = ["Origin", "OriginCityName", "OriginState", "OriginStateName",
+                "Dest", "DestCityName", "DestState", "DestStateName"]
+
+
+def dim_airline(flights: DataFrame) -> DataFrame:
+    """Carriers of either role with the arrival reliability of the flights they market."""
+    return _airline_dim(flight_cube(flights, ["Marketing_Airline_Network", "Operating_Airline"]))
+
+
+def dim_airport(flights: DataFrame) -> DataFrame:
+    """Airports of either role with attributes, departure and arrival reliability."""
+    return _airport_dim(flight_cube(flights, AIRPORT_KEYS))
+
+
+def dim_route(flights: DataFrame) -> DataFrame:
+    """One row per directed route and state pair with arrival reliability."""
+    return _route_dim(flight_cube(flights, ["Origin", "Dest", "OriginState", "DestState"]))
+
+
 def assert_unique(df: DataFrame, keys: list[str], name: str) -> None:
     """Raise ValueError when KEYS do not identify rows of DF."""
     dupes = df.groupBy(*keys).count().where(C("count") > 1).limit(1).count()
@@ -348,42 +375,41 @@ def delay_mart(flights: DataFrame, airlines: DataFrame) -> DataFrame:
         "Marketing_Airline_Network")
 
 
-def reliability_mart(flights: DataFrame, airlines: DataFrame, airports: DataFrame,
-                     routes: DataFrame) -> DataFrame:
+def reliability_mart(flights: DataFrame, airlines: DataFrame | None = None, airports: DataFrame | None = None,
+                     routes: DataFrame | None = None, cube: DataFrame | None = None) -> DataFrame:
     """Mart per year, month, marketing airline and route, carrying all-time dimension metrics.
 
-    Flights are grouped on codes first (map-side partial aggregation); keys are
-    hashed and the four dimension lookups joined on the grouped rows, one per
-    group instead of one per flight.
+    Measures come from the flight cube (one scan of the flights); when no
+    dimensions are given they are summed from the same cube.  Keys are hashed
+    and the dimension lookups joined on grouped rows, one per group instead of
+    one per flight.
     """
     keys = ["Year", "Month", "Marketing_Airline_Network", "Route", "StatePair", "Origin", "Dest"]
-    rows = _mart_rows(flights, {
-        "Route": fx.route_name(C("Origin"), C("Dest")), "Origin": C("Origin"), "Dest": C("Dest"),
-        "StatePair": fx.route_name(C("OriginState"), C("DestState")),
-        "_completed": fx.is_completed()})
-    g = rows.groupBy(*keys).agg(
-        *_status_counts(),
-        F.count_if(C("_completed")).alias("CompletedFlights"),
-        *[F.sum(src).alias(f"_s_{src}") for src, _ in MEAN_MEASURES],
-        *[F.count(src).alias(f"_n_{src}") for src, _ in MEAN_MEASURES],
-    )
+    cube = cube if cube is not None else flight_cube(flights)
+    g = (cube.select(*CUBE_KEYS, fx.route_name(C("Origin"), C("Dest")).alias("Route"),
+                     fx.route_name(C("OriginState"), C("DestState")).alias("StatePair"), *COUNTER_NAMES)
+         .groupBy(*keys).agg(*summed()))
     causes = ["CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay"]
     facts = g.select(
         *keys,
         fx.hash_key(C("Marketing_Airline_Network")).alias("MarketingAirlineKey"),
         F.sha2(C("Route"), 256).alias("RouteKey"),
         fx.hash_key(C("Origin")).alias("OriginAirportKey"), fx.hash_key(C("Dest")).alias("DestAirportKey"),
-        "TotalFlights", "OnTimeFlights", "DelayedFlights", "CancelledFlights", "DivertedFlights",
-        "CompletedFlights",
-        *[ratio_round(C(f"_s_{src}"), C(f"_n_{src}"), 2).alias(name) for src, name in MEAN_MEASURES],
-        *[F.coalesce(C(f"_s_{c}"), F.lit(0)).cast("bigint").alias(f"{c}Minutes") for c in causes],
-        pct_or_zero(C("DelayedFlights"), C("TotalFlights")).alias("DelayRate"),
-        pct_or_zero(C("OnTimeFlights"), C("TotalFlights")).alias("OnTimePercentage"),
-        pct_or_zero(C("CancelledFlights"), C("TotalFlights")).alias("CalculatedCancellationRate"),
-        pct_or_zero(C("DivertedFlights"), C("TotalFlights")).alias("CalculatedDiversionRate"),
-        pct_or_zero(C("CompletedFlights"), C("TotalFlights")).alias("CompletionRate"),
+        C("n").alias("TotalFlights"), C("ot15").alias("OnTimeFlights"), C("dl15").alias("DelayedFlights"),
+        C("cancelled").alias("CancelledFlights"), C("diverted").alias("DivertedFlights"),
+        C("completed").alias("CompletedFlights"),
+        *[ratio_round(C(f"s_{src}"), C(f"c_{src}"), 2).alias(name) for src, name in MEAN_MEASURES],
+        *[F.coalesce(C(f"s_{c}"), F.lit(0)).cast("bigint").alias(f"{c}Minutes") for c in causes],
+        pct_or_zero(C("dl15"), C("n")).alias("DelayRate"),
+        pct_or_zero(C("ot15"), C("n")).alias("OnTimePercentage"),
+        pct_or_zero(C("cancelled"), C("n")).alias("CalculatedCancellationRate"),
+        pct_or_zero(C("diverted"), C("n")).alias("CalculatedDiversionRate"),
+        pct_or_zero(C("completed"), C("n")).alias("CompletionRate"),
         fx.year_month_text(C("Year"), C("Month")).alias("YearMonth"),
     )
+    if airlines is None:
+        dims = dimensions_from_cube(cube)
+        airlines, airports, routes = dims["dim_airline"], dims["dim_airport"], dims["dim_route"]
     airlines, n_airlines = materialize(airlines)
     airports, n_airports = materialize(airports)
     routes, n_routes = materialize(routes)

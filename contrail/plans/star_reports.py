@@ -150,9 +150,7 @@ def delay_mart(spark, base_dir):
 
 def reliability_mart(spark, base_dir):
     """Reliability dashboard mart per year, month, airline and route."""
-    flights = _flights(spark, base_dir)
-    return star.reliability_mart(flights, star.dim_airline(flights), star.dim_airport(flights),
-                                 star.dim_route(flights))
+    return star.reliability_mart(_flights(spark, base_dir))
 
 
 def flights_enriched(spark, base_dir):

@@ -27,10 +27,8 @@ DIMENSION_KEYS = {"dim_date": ["DateKey"], "dim_airline": ["AirlineKey"], "dim_a
 def build_gold(flights: DataFrame) -> dict[str, DataFrame]:
     """Lazy plans of the eight Gold tables; dimensions are materialised once for reuse."""
     base = star.gold_base(flights)
-    dims = {
-        "dim_date": star.dim_date(flights), "dim_airline": star.dim_airline(flights),
-        "dim_airport": star.dim_airport(flights), "dim_route": star.dim_route(flights),
-    }
+    cube = star.flight_cube(flights)
+    dims = {"dim_date": star.dim_date(flights), **star.dimensions_from_cube(cube)}
     dims = {k: materialize(v)[0] for k, v in dims.items()}
     return {
         **dims,
@@ -38,7 +36,7 @@ def build_gold(flights: DataFrame) -> dict[str, DataFrame]:
         "ml_dataset": training.ml_dataset(flights, base),
         "delay_mart": star.delay_mart(flights, dims["dim_airline"]),
         "reliability_mart": star.reliability_mart(flights, dims["dim_airline"], dims["dim_airport"],
-                                                  dims["dim_route"]),
+                                                  dims["dim_route"], cube=cube),
     }
 
 
@@ -96,10 +94,12 @@ VIEW_NAMES = ["airline_kpi_summary", "top20_routes_per_airline_year", "bottom20_
 
 
 def reporting_views(spark: SparkSession, flights: DataFrame) -> dict[str, DataFrame]:
-    airlines = materialize(star.dim_airline(flights))[0]
-    airports = materialize(star.dim_airport(flights))[0]
-    routes = materialize(star.dim_route(flights))[0]
-    mart = star.reliability_mart(flights, airlines, airports, routes)
+    cube = star.flight_cube(flights)
+    dims = star.dimensions_from_cube(cube)
+    airlines = materialize(dims["dim_airline"])[0]
+    airports = materialize(dims["dim_airport"])[0]
+    routes = materialize(dims["dim_route"])[0]
+    mart = star.reliability_mart(flights, airlines, airports, routes, cube=cube)
     return {
         "airline_kpi_summary": views.airline_kpi_summary(flights, airlines),
         "top20_routes_per_airline_year": views.top_routes_per_airline_year(flights, airlines, routes),
