@@ -139,37 +139,48 @@ SUMMED = ["ArrDelay", "DepDelay", "CarrierDelay", "WeatherDelay", "NASDelay", "S
           "LateAircraftDelay"]
 
 
-def flight_counters() -> list:
-    """Additive per-group counters from which every dimension metric and mart measure follows."""
+def _counter_exprs() -> dict:
     arr_ok = fx.is_completed() & C("ArrDelay").isNotNull()
     dep_ok = (C("Cancelled") == 0) & C("DepDelay").isNotNull()
-    return [
-        F.count(F.lit(1)).alias("n"),
-        count_when(arr_ok & (C("ArrDelay") <= 15)).alias("a_on"), count_when(arr_ok).alias("a_den"),
-        count_when(dep_ok & (C("DepDelay") <= 15)).alias("d_on"), count_when(dep_ok).alias("d_den"),
-        count_when(C("Cancelled") == 1).alias("cancelled"), count_when(C("Diverted") == 1).alias("diverted"),
-        count_when(C("ArrDel15") == 0).alias("ot15"), count_when(C("ArrDel15") == 1).alias("dl15"),
-        count_when(fx.is_completed()).alias("completed"),
-        *[F.sum(c).alias(f"s_{c}") for c in SUMMED], *[F.count(c).alias(f"c_{c}") for c in SUMMED],
-    ]
+    exprs = {
+        "n": F.count(F.lit(1)),
+        "a_on": count_when(arr_ok & (C("ArrDelay") <= 15)), "a_den": count_when(arr_ok),
+        "d_on": count_when(dep_ok & (C("DepDelay") <= 15)), "d_den": count_when(dep_ok),
+        "cancelled": count_when(C("Cancelled") == 1), "diverted": count_when(C("Diverted") == 1),
+        "ot15": count_when(C("ArrDel15") == 0), "dl15": count_when(C("ArrDel15") == 1),
+        "completed": count_when(fx.is_completed()),
+    }
+    exprs.update({f"s_{c}": F.sum(c) for c in SUMMED})
+    exprs.update({f"c_{c}": F.count(c) for c in SUMMED})
+    return exprs
 
 
 COUNTER_NAMES = (["n", "a_on", "a_den", "d_on", "d_den", "cancelled", "diverted", "ot15", "dl15",
                   "completed"] + [f"s_{c}" for c in SUMMED] + [f"c_{c}" for c in SUMMED])
+AIRLINE_COUNTERS = ["n", "a_on", "a_den", "cancelled", "diverted"]
+ROUTE_COUNTERS = AIRLINE_COUNTERS + ["s_ArrDelay", "c_ArrDelay"]
+AIRPORT_COUNTERS = ROUTE_COUNTERS + ["d_on", "d_den"]
+
+
+def flight_counters(names: list[str] | None = None) -> list:
+    """Additive per-group counters from which every dimension metric and mart measure follows."""
+    exprs = _counter_exprs()
+    return [exprs[k].alias(k) for k in (names or COUNTER_NAMES)]
 
 
 def summed(names=COUNTER_NAMES) -> list:
     return [F.sum(c).alias(c) for c in names]
 
 
-def flight_cube(flights: DataFrame, keys: list[str] = CUBE_KEYS) -> DataFrame:
-    """Counters per month, carrier pair and airport pair with their attributes, persisted.
+def flight_cube(flights: DataFrame, keys: list[str] = CUBE_KEYS, counters: list[str] | None = None) -> DataFrame:
+    """Counters per key combination (by default month, carrier pair and airport pair), persisted.
 
     One scan and one shuffle of the flights; every dimension and the reliability
     mart are then sums over this table, which has one row per distinct key
     combination (map-side partial aggregation absorbs hubs and big carriers).
+    COUNTERS limits the computed counters, so the scan reads only their columns.
     """
-    cube, _ = materialize(flights.groupBy(*keys).agg(*flight_counters()))
+    cube, _ = materialize(flights.groupBy(*keys).agg(*flight_counters(counters)))
     return cube
 
 
@@ -230,9 +241,8 @@ def _airport_dim(cube: DataFrame) -> DataFrame:
 def _route_dim(cube: DataFrame) -> DataFrame:
     routes = cube.select(
         fx.route_name(C("Origin"), C("Dest")).alias("Route"), "Origin", "Dest",
-        fx.route_name(C("OriginState"), C("DestState")).alias("StatePair"), *COUNTER_NAMES)
-    g = routes.groupBy("Route", "Origin", "Dest", "StatePair").agg(
-        *summed(["n", "a_on", "a_den", "cancelled", "diverted", "s_ArrDelay", "c_ArrDelay"]))
+        fx.route_name(C("OriginState"), C("DestState")).alias("StatePair"), *ROUTE_COUNTERS)
+    g = routes.groupBy("Route", "Origin", "Dest", "StatePair").agg(*summed(ROUTE_COUNTERS))
     return g.select(
         F.sha2(C("Route"), 256).alias("RouteKey"), "Route", "Origin", "Dest", "StatePair",
         C("n").cast("bigint").alias("FlightCount"),
@@ -256,17 +266,18 @@ AIRPORT_KEYS = ["Origin", "OriginCityName", "OriginState", "OriginStateName",
 
 def dim_airline(flights: DataFrame) -> DataFrame:
     """Carriers of either role with the arrival reliability of the flights they market."""
-    return _airline_dim(flight_cube(flights, ["Marketing_Airline_Network", "Operating_Airline"]))
+    return _airline_dim(flight_cube(flights, ["Marketing_Airline_Network", "Operating_Airline"],
+                                    AIRLINE_COUNTERS))
 
 
 def dim_airport(flights: DataFrame) -> DataFrame:
     """Airports of either role with attributes, departure and arrival reliability."""
-    return _airport_dim(flight_cube(flights, AIRPORT_KEYS))
+    return _airport_dim(flight_cube(flights, AIRPORT_KEYS, AIRPORT_COUNTERS))
 
 
 def dim_route(flights: DataFrame) -> DataFrame:
     """One row per directed route and state pair with arrival reliability."""
-    return _route_dim(flight_cube(flights, ["Origin", "Dest", "OriginState", "DestState"]))
+    return _route_dim(flight_cube(flights, ["Origin", "Dest", "OriginState", "DestState"], ROUTE_COUNTERS))
 
 
 def assert_unique(df: DataFrame, keys: list[str], name: str) -> None:
