@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections.abc import Iterable
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -58,41 +60,42 @@ def _looks_random(part: str) -> bool:
             and any(c.isupper() for c in part))
 
 
-def _near(places: list[tuple[int, int, int]], line: int, start: int, end: int, reach: int) -> bool:
-    """Whether a part of PLACES (sorted by line, start) on LINE lies within REACH characters."""
-    for i in range(bisect_left(places, (line, start - reach, 0)) - 1, len(places)):
-        if i >= 0:
-            at, first, last = places[i]
-            if (at, first) > (line, end + reach):
-                return False
-            if at == line and last >= start - reach:
-                return True
-    return False
+class Places:
+    """Spans of a text, ready for overlap searches; an interval join against them takes n log n steps."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]]):
+        spans = sorted(spans)
+        self.starts = [start for start, _ in spans]
+        self.ends = list(accumulate((end for _, end in spans), max))
+
+    def meet(self, start: int, end: int) -> bool:
+        """Whether any of the spans overlaps START to END."""
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
 
 
 def linked_spans(text: str, strong: list[Span], reach: int = 200) -> list[Span]:
     """Weak parts that lie within REACH characters of complementary parts on the same line."""
-    covered = sorted((s.start, s.end) for s in strong)
+    covered = Places((s.start, s.end) for s in strong)
 
-    def free(start: int, end: int) -> bool:
-        i = bisect_left(covered, (end, 0))
-        return not any(e > start for _, e in covered[max(0, i - 3):i])
+    def found(pattern: re.Pattern) -> list[tuple[int, int]]:
+        return [m.span() for m in pattern.finditer(text) if not covered.meet(*m.span())]
 
-    weak = {"identifier": [m.span() for m in IDENTIFIER.finditer(text) if free(*m.span())],
-            "key": [m.span() for m in KEY.finditer(text) if _looks_random(m[0]) and free(*m.span())]}
+    weak = {"identifier": found(IDENTIFIER), "key": [s for s in found(KEY) if _looks_random(text[slice(*s)])]}
     if not (weak["identifier"] or weak["key"] or strong):
         return []
-    weak["endpoint"] = [m.span() for m in ENDPOINT.finditer(text) if free(*m.span())]
-    breaks = [i for i, c in enumerate(text) if c == "\n"] if any(weak.values()) else []
-
-    def placed(spans) -> list[tuple[int, int, int]]:
-        return sorted((bisect_left(breaks, s), s, e) for s, e in spans)
-
-    identifiers = placed([s[:2] for s in strong if s.kind == "access"] + weak["identifier"])
-    secrets = placed([s[:2] for s in strong if s.kind != "access"] + weak["key"])
+    weak["endpoint"] = found(ENDPOINT)
+    identifiers = Places([s[:2] for s in strong if s.kind == "access"] + weak["identifier"])
+    secrets = Places([s[:2] for s in strong if s.kind != "access"] + weak["key"])
     needs = {"identifier": (secrets,), "key": (identifiers,), "endpoint": (identifiers, secrets)}
-    return [Span(start, end, kind) for kind, spans in weak.items() for line, start, end in placed(spans)
-            if all(_near(parts, line, start, end, reach) for parts in needs[kind])]
+    out = []
+    for kind, spans in weak.items():
+        for start, end in spans:
+            low = max(start - reach, text.rfind("\n", max(0, start - reach), start) + 1)
+            high = text.find("\n", end, end + reach)
+            if all(parts.meet(low, high if high >= 0 else end + reach) for parts in needs[kind]):
+                out.append(Span(start, end, kind))
+    return out
 
 
 def find_spans(text: str | None) -> list[Span]:

@@ -110,4 +110,5 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles overlap by nine tenths, directly or through others."""
     documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return near_duplicates.group(documents, similarity=(90, 100), shingle=3)
+    return near_duplicates.group(documents, similarity=near_duplicates.Similarity(9, 10), shingle=3).select(
+        "doc_id", "n_shingles", F.col("component").alias("component_id"))

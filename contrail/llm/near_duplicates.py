@@ -1,26 +1,27 @@
 """Near-duplicate documents by a join of parity sketches over word shingles.
 
 A document is the set of its distinct shingles.  Each shingle flips one bit of a sketch, so
-the Hamming distance of two sketches never exceeds the number of shingles in which the
-sets differ.  Two similar sets differ in at most D shingles; with the sketch cut into more
-than D segments, at least one segment is the same in both.  Sets of similar size therefore
-meet on equal segments.  Within such a meeting the whole sketches are compared, candidate
-pairs are reduced to a spanning forest, and its edges are verified on the full sets.
-
-Exact copies share one set and take part once.  Meetings larger than a block are split into
-pairs of blocks, so no task holds an unbounded group.
+the Hamming distance of two sketches never exceeds the number of shingles in which the sets
+differ.  Two similar sets of one size band differ in at most D shingles.  Their sketches are
+cut into more than D segments, so at least one segment is the same in both: sets meet where
+a segment is equal.  (These sketches are so wide that they are never stored: the join key of
+a segment is the XOR of its shingles' hashes.)
+
+Where sets meet, each is first verified against one of them.  Sets that stay apart are
+compared by stored sketches; of the candidates only a spanning forest is verified.  That is
+repeated, with new and wider sketches, until no candidate is left.  Exact copies share one
+set and take part once, and large meetings are split into pairs of blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
-from itertools import pairwise
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.components import components
@@ -28,6 +29,7 @@ from contrail.llm.text import free_name, staged
 from contrail.llm.words import mixed, run_hashes, word_hashes
 
 BLOCK = 1024  # sets compared with each other in one piece of work
+MAX_SEEN = 1_000_000  # sets that a task remembers, to describe copies once
 
 
 class Similarity(NamedTuple):
@@ -36,7 +38,7 @@ class Similarity(NamedTuple):
     least: int
     parts: int
 
-    def most_apart(self, total: int) -> int:
+    def most_apart(self, total: int | np.ndarray) -> int | np.ndarray:
         """Largest symmetric difference of two linked sets with TOTAL members together."""
         return total * (self.parts - self.least) // (self.parts + self.least)
 
@@ -47,10 +49,16 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(run_hashes(words, min(size, len(words)))) if len(words) else words
 
 
+def set_number(found: np.ndarray) -> int:
+    """64-bit number of a set: equal sets have equal numbers."""
+    sums = [mixed(found).sum(dtype=np.uint64), mixed(found ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)]
+    return int(run_hashes(np.array([*sums, len(found)], np.uint64), 3).view(np.int64)[0])
+
+
 @lru_cache
 def band_starts(similarity: Similarity) -> np.ndarray:
     """First size of each band; linked sets lie in one band or in neighbouring ones."""
-    starts, ratio = [1], 1.04 * similarity.parts / similarity.least
+    starts, ratio = [1], (similarity.parts / similarity.least) ** 3
     while starts[-1] < 1 << 40:
         starts.append(max(starts[-1] + 1, int(np.ceil(starts[-1] * ratio))))
     return np.array(starts)
@@ -61,57 +69,48 @@ def segment_keys(found: np.ndarray, similarity: Similarity) -> np.ndarray:
     starts, n = band_starts(similarity), len(found)
     own = int(np.searchsorted(starts, n, "right")) - 1
     smallest = -(-n * similarity.least // similarity.parts)
-    keys = []
-    for band in {own, own - (smallest < starts[own])}:
-        largest = int(starts[band + 1]) - 1
-        apart = largest * (similarity.parts - similarity.least) // similarity.least
-        spare = 4 + apart // 8
-        n_segments = apart + 1 + spare
+    keys = [np.zeros(0, np.uint64)]
+    for band in {own, own - int(smallest < starts[own])}:
+        apart = (int(starts[band + 1]) - 1) * (similarity.parts - similarity.least) // similarity.least
+        if not apart:
+            continue  # sets this small are linked only if they are equal
+        spare = 3 + apart // 16  # empty segments are no meeting place, so there must be others
+        segments = apart + 1 + spare
         code = mixed(found + np.uint64(band))
-        segment = (code % np.uint64(n_segments)).astype(np.int64)
-        values = np.zeros(n_segments, np.uint64)
-        np.bitwise_xor.at(values, segment, np.uint64(1) << (code >> np.uint64(58)))
-        used = np.flatnonzero(values)
-        keys.append(mixed(values[used] * np.uint64(0x2545F4914F6CDD1D) + used.astype(np.uint64) * np.uint64(1 << 20)
-                          + np.uint64(band)))
-        if n_segments - len(used) > spare:  # too many empty segments to do without them: such sets all meet
+        segment = (code % np.uint64(segments)).astype(np.int64)
+        order = np.argsort(segment, kind="stable")
+        begins = np.flatnonzero(np.diff(segment[order], prepend=-1))
+        used = segment[order[begins]].astype(np.uint64)
+        values = np.bitwise_xor.reduceat(mixed(code[order]), begins)
+        keys.append(mixed(values + mixed(used + np.uint64(band << 32))))
+        if segments - len(used) > spare:  # too few segments in use: all such sets of the band meet
             keys.append(mixed(np.array([band], np.uint64)))
     return np.concatenate(keys).view(np.int64)
 
 
-def sketch(found: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Parity sketch of a set, wide enough that differing shingles of linked sets rarely cancel out."""
-    apart = len(found) * (similarity.parts - similarity.least) // similarity.least
-    width = max(4, 1 << (apart // 2).bit_length())  # words of 64 bits, a power of two
+def sketch(found: np.ndarray, width: int, seed: int) -> np.ndarray:
+    """Parity sketch of a set: WIDTH (a power of two) words of 64 bits."""
+    code = mixed(found + np.uint64(seed))
     out = np.zeros(width, np.uint64)
-    np.bitwise_xor.at(out, ((found >> np.uint64(6)) % np.uint64(width)).astype(np.int64),
-                      np.uint64(1) << (found & np.uint64(63)))
+    np.bitwise_xor.at(out, (code >> np.uint64(6)).astype(np.int64) & (width - 1), np.uint64(1) << (code & np.uint64(63)))
     return out
 
 
-def _folded(bits: np.ndarray, width: int) -> np.ndarray:
-    return np.bitwise_xor.reduce(bits.reshape(-1, width), axis=0)
-
-
-def forest(sets: list[int], sizes: np.ndarray, sketches: list[np.ndarray], blocks: list[int],
-           apart: set[tuple[int, int]], similarity: Similarity) -> list[tuple[int, int]]:
-    """Closest candidate pairs that connect all sets which may be linked; pairs in APART are known not to be.
-
-    With two blocks, only pairs across them are compared; each block is compared within itself elsewhere.
-    """
+def forest(sets: np.ndarray, roots: np.ndarray, sizes: np.ndarray, sketches: list[np.ndarray],
+           similarity: Similarity) -> list[tuple[int, int]]:
+    """Closest candidate pairs that join sets of different ROOTS wherever a link is possible."""
     width = min(map(len, sketches))
-    bits = np.array([_folded(s, width) for s in sketches])
-    side, ends = np.array(blocks), []
-    for i in range(len(sets) - 1):
-        total = sizes[i] + sizes[i + 1:]
-        distance = np.bitwise_count(bits[i + 1:] ^ bits[i]).sum(axis=1, dtype=np.int64)
-        near = distance <= total * (similarity.parts - similarity.least) // (similarity.parts + similarity.least)
-        if side[0] != side[-1]:
-            near &= side[i + 1:] != side[i]
-        found = np.flatnonzero(near)
-        ends.append(np.stack([np.full(len(found), i), found + i + 1, distance[found] * 1000 // total[found]], axis=1))
+    bits = np.array([np.bitwise_xor.reduce(s.reshape(-1, width), axis=0) for s in sketches])
+    names, groups = np.unique(roots, return_inverse=True)
+    largest, ends = np.bincount(groups).argmax(), []
+    for i in np.flatnonzero(groups != largest):  # sets of the largest group are met by all others
+        others = np.flatnonzero((groups != groups[i]) & ((groups == largest) | (np.arange(len(sets)) > i)))
+        total = sizes[i] + sizes[others]
+        distance = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        near = distance <= similarity.most_apart(total)
+        ends.append(np.stack([np.full(near.sum(), i), others[near], distance[near] * 10_000 // total[near]], axis=1))
     pairs = np.concatenate(ends)
-    root = list(range(len(sets)))
+    root = list(range(len(names)))
 
     def top(i: int) -> int:
         while root[i] != i:
@@ -120,109 +119,147 @@ def forest(sets: list[int], sizes: np.ndarray, sketches: list[np.ndarray], block
 
     out = []
     for i, j, _ in pairs[np.argsort(pairs[:, 2], kind="stable")].tolist():
-        pair = (min(sets[i], sets[j]), max(sets[i], sets[j]))
-        if (a := top(i)) != (b := top(j)) and pair not in apart:
+        if (a := top(groups[i])) != (b := top(groups[j])):
             root[a] = b
-            out.append(pair)
+            out.append((min(sets[i], sets[j]), max(sets[i], sets[j])))
+            if len(out) == len(names) - 1:
+                break
     return out
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """Consecutive rows of equal first KEYS columns, across the borders of BATCHES."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(keys)]
-        change = np.any([c[1:] != c[:-1] for c in columns], axis=0)
-        for start, end in pairwise([0, *(np.flatnonzero(change) + 1).tolist(), batch.num_rows]):
-            key = tuple(c[start] for c in columns)
-            if held and key != last:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(start, end - start))
-            last = key
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _describe(documents: DataFrame, id_column: str, text: str, similarity: Similarity, size: int) -> DataFrame:
-    """(id, n, set_id, keys, sketch) of every document; set_id is equal for equal sets."""
+def _describe(documents: DataFrame, similarity: Similarity, size: int) -> DataFrame:
+    """(id, copy, n, set, keys) of DOCUMENTS (id, copy, text); equal sets share their number.
+
+    A task gives the keys of a set only with the first document that has it.
+    """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            n, ids, keys, bits = [], [], [], []
-            for value in batch.column(1).to_pylist():
+            n, numbers, keys = [], [], []
+            for value in batch.column(2).to_pylist():
                 found = shingles(value, size)
                 n.append(len(found))
-                ids.append(set_number(found))
-                keys.append(segment_keys(found, similarity) if len(found) else np.zeros(0, np.int64))
-                bits.append(sketch(found, similarity).tobytes() if len(found) else b"")
+                numbers.append(set_number(found))
+                new = len(found) and numbers[-1] not in seen
+                keys.append(segment_keys(found, similarity) if new else np.zeros(0, np.int64))
+                seen.add(numbers[-1])
+            if len(seen) > MAX_SEEN:
+                seen.clear()
             joined = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)], dtype=np.int32),
                                               np.concatenate([np.zeros(0, np.int64), *keys]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(ids, pa.int64()), joined,
-                                              pa.array(bits, pa.binary())], ["id", "n", "set_id", "keys", "sketch"])
-
-    kind = documents.schema[id_column].dataType.simpleString()
-    return documents.select(F.col(id_column), F.col(text)).mapInArrow(
-        describe, f"id {kind}, n long, set_id long, keys array<long>, sketch binary")
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(n, pa.int64()),
+                                              pa.array(numbers, pa.int64()), joined], ["id", "copy", "n", "set", "keys"])
 
+    kind = documents.schema["id"].dataType.simpleString()
+    return documents.mapInArrow(describe, f"id {kind}, copy long, n long, set long, keys array<long>")
 
-def set_number(found: np.ndarray) -> int:
-    """64-bit number of a set; a billion distinct sets share one with odds of about one in forty."""
-    weights = mixed(found) * (mixed(np.arange(1, len(found) + 1, dtype=np.uint64)) | np.uint64(1))
-    return int(mixed(np.array([weights.sum(dtype=np.uint64) + np.uint64(len(found))])).view(np.int64)[0])
-
-
-def _meetings(sets: DataFrame) -> DataFrame:
-    """(unit, block, set_id): sets that share a segment; meetings of the same sets are listed once."""
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, run = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
-
-        def listed(key, ids, whole: bool, offset: int) -> pa.RecordBatch:
-            """Rows of complete groups, or the next part (from OFFSET) of one group that exceeds a block."""
-            if whole:
-                starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-                counts = np.diff(np.append(starts, len(key)))
-                sums = np.add.reduceat(mixed(ids.view(np.uint64)), starts).view(np.int64)
-                unit, many = np.repeat(sums, counts), np.repeat(counts, counts) > 1
-                unit, ids, block = unit[many], ids[many], np.zeros(many.sum(), np.int64)
-            else:
-                unit, block = key, (np.arange(len(key)) + offset) // BLOCK
-            return pa.RecordBatch.from_arrays([pa.array(unit), pa.array(block), pa.array(ids)], ["unit", "block", "set_id"])
-
-        for batch in batches:
-            key = np.concatenate([key, batch.column(0).to_numpy()])
-            ids = np.concatenate([ids, batch.column(1).to_numpy()])
-            while len(key):
-                if run:  # the first group has filled blocks already
-                    end = int(np.searchsorted(key != key[0], True)) if (key != key[0]).any() else len(key)
-                    yield listed(key[:end], ids[:end], False, run)
-                    run = run + end if end == len(key) else 0
-                    tail, key, ids = key[:1], key[end:], ids[end:]
-                    if run:
-                        break
-                    continue
-                last = len(key) - int(np.argmax(key[::-1] != key[-1])) if (key != key[-1]).any() else 0
-                large = _large_groups(key[:last])
-                for start, end in large:
-                    yield listed(key[start:end], ids[start:end], False, 0)
-                if last:
-                    small = np.ones(last, bool)
-                    for start, end in large:
-                        small[start:end] = False
-                    if small.any():
-                        yield listed(key[:last][small], ids[:last][small], True, 0)
-                key, ids = key[last:], ids[last:]
-                break
-        if len(key):
-            yield listed(key, ids, len(key) <= BLOCK, 0)
 
-    rows = sets.select(F.explode("keys").alias("key"), "set_id")
-    met = rows.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(meet, "unit long, block long, set_id long")
-    return staged(met.distinct(), "near-meetings")
+def _meetings(described: DataFrame) -> DataFrame:
+    """(unit, size, hub, set): sets that share a segment; those that meet in many segments are listed once."""
+    here = Window.partitionBy("key")
+    return staged(
+        described.select(F.explode("keys").alias("key"), "set").repartition("key").distinct()
+        .select(F.bit_xor(F.xxhash64("set")).over(here).alias("unit"), F.count("*").over(here).alias("size"),
+                F.min("set").over(here).alias("hub"), "set")
+        .where("size > 1").distinct(), "near-meetings")
 
 
-def _large_groups(key: np.ndarray) -> list[tuple[int, int]]:
-    starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
-    return [(a, b) for a, b in pairwise([*starts.tolist(), len(key)]) if b - a > BLOCK]
+def _members(documents: DataFrame, described: DataFrame, meetings: DataFrame, size: int) -> DataFrame:
+    """(set, shingles) of all sets that meet others, read from one document each."""
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingles(value, size) for value in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(map(set_number, found), pa.int64()),
+                                              pa.array([f.tobytes() for f in found], pa.binary())], ["set", "shingles"])
+
+    chosen = (described.join(meetings.select("set").distinct(), "set", "left_semi").groupBy("set")
+              .agg(F.min(F.struct("copy", "id")).alias("one")).select(F.col("one.id").alias("_id"), F.col("one.copy").alias("_copy")))
+    texts = documents.join(chosen, (F.col("copy") == F.col("_copy")) & F.col("id").eqNullSafe(F.col("_id")), "left_semi")
+    return staged(texts.select("text").mapInArrow(members, "set long, shingles binary").dropDuplicates(["set"]), "near-members")
+
+
+def _verified(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The PAIRS (a, b) of sets that are linked, checked on all their shingles."""
+    @F.arrow_udf("boolean")
+    def linked(ones: pa.Array, others: pa.Array) -> pa.Array:
+        out = []
+        for one, other in zip(ones, others):
+            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
+            both = len(np.intersect1d(a, b, assume_unique=True))
+            out.append(similarity.parts * both >= similarity.least * (len(a) + len(b) - both))
+        return pa.array(out, pa.bool_())
+
+    sizes = similarity.parts * F.least(F.length("x"), F.length("y")) >= similarity.least * F.greatest(F.length("x"), F.length("y"))
+    return staged(pairs.join(members.toDF("a", "x"), "a").join(members.toDF("b", "y"), "b").where(sizes)
+                  .where(linked("x", "y")).select("a", "b"), "near-links")
+
+
+def _candidates(meetings: DataFrame, roots: DataFrame, members: DataFrame, similarity: Similarity, turn: int) -> DataFrame:
+    """Pairs (a, b) that sketches allow, a forest for each meeting of sets that are not joined yet."""
+    @F.arrow_udf("binary")
+    def sketches(found: pa.Array) -> pa.Array:
+        out = []
+        for x in found:
+            values = np.frombuffer(x.as_buffer(), np.uint64)
+            apart = int(similarity.most_apart(2 * len(values)))
+            out.append(sketch(values, 1 << (max(2, (apart // 2).bit_length()) + 2 * turn), turn + 1).tobytes())
+        return pa.array(out, pa.binary())
+
+    def join_up(unit: pa.Table) -> pa.Table:
+        bits = [np.frombuffer(x.as_buffer(), np.uint64) for x in unit["sketch"]]
+        found = forest(unit["set"].to_numpy(), unit["root"].to_numpy(), unit["n"].to_numpy(), bits, similarity)
+        return pa.table([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    rooted = meetings.where("size > 2").join(roots, F.col("set") == F.col("node"), "left").select(
+        "unit", "size", "set", F.coalesce("root", "set").alias("root"))
+    parted = rooted.groupBy("unit").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    block = F.pmod(F.xxhash64("set"), blocks).cast("int")
+    placed = (rooted.join(parted.select("unit"), "unit", "left_semi")
+              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+              .select("unit", F.least(block, "other").alias("one"), F.greatest(block, "other").alias("two"), "set", "root"))
+    drawn = members.select("set", (F.length("shingles") / 8).cast("long").alias("n"), sketches("shingles").alias("sketch"))
+    return staged(placed.join(drawn, "set").groupBy("unit", "one", "two").applyInArrow(join_up, "a long, b long").distinct(),
+                  "near-candidates")
+
+
+def group(documents: DataFrame, text: str = "text", key: str = "doc_id", similarity: Similarity = Similarity(4, 5),
+          shingle: int = 5) -> DataFrame:
+    """DOCUMENTS with n_shingles, component and keep.
+
+    `component` is the smallest KEY that links lead to, the document's own included; a NULL key
+    counts only where a component has no other.  `keep` marks the document that stands for
+    its component (fully repeated rows are marked alike).
+
+    Words are runs of characters other than ASCII white space, with A-Z in lower case.  A text
+    with fewer than SHINGLE words is one shingle; a NULL or blank text has none and is linked
+    with nothing.  All rows and other columns stay; columns with the added names are replaced.
+    """
+    copy = F.xxhash64(F.col(text))
+    read = documents.select(F.col(key).alias("id"), copy.alias("copy"), F.col(text).alias("text"))
+    described = staged(_describe(read, similarity, shingle), "near-sets")
+    meetings = _meetings(described)
+    members = _members(read, described, meetings, shingle)
+    links = _verified(meetings.where("set > hub").select(F.col("hub").alias("a"), F.col("set").alias("b")).distinct(),
+                      members, similarity)
+    roots, turn = components(links), 0
+    while not (pairs := _candidates(meetings, roots, members, similarity, turn)).isEmpty():
+        found = _verified(pairs, members, similarity)
+        if not found.isEmpty():
+            links = links.union(found)
+            roots = components(links)
+        turn += 1
+
+    sets = described.join(roots, F.col("set") == F.col("node"), "left").select(
+        "id", "copy", "n", F.coalesce("root", "set").alias("root")).distinct()
+    first = (sets.where("n > 0").groupBy("root").agg(F.min(F.struct(F.isnull("id").alias("none"), "id", "copy")).alias("first")))
+    rows = staged(sets.where("n > 0").join(first, "root").select("id", "copy", "n", F.col("first.id").alias("component"), (
+        F.col("id").eqNullSafe(F.col("first.id")) & (F.col("copy") == F.col("first.copy"))).alias("keep")).union(
+        sets.where("n = 0").select("id", "copy", "n", "id", F.lit(True))), "near-groups")
+
+    added = ("n_shingles", "component", "keep")
+    others = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in added]
+    names = [free_name(documents, f"_{name}") for name in rows.columns]
+    same = F.col(key).eqNullSafe(F.col(names[0])) & (copy == F.col(names[1]))
+    return (documents.join(rows.toDF(*names).hint("shuffle_hash"), same)
+            .select(*others, *(F.col(name).alias(new) for name, new in zip(names[2:], added))))

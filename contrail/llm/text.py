@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.sources.tables import new_output_dir
@@ -13,6 +15,23 @@ from contrail.sources.tables import new_output_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, the shuffle files of a query are deleted as soon as it has ended."""
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write DF to a new folder of the shared work area and read it back.
 
@@ -20,7 +39,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     from files every executor can reach when an executor is lost.
     """
     path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with freeing_shuffles(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

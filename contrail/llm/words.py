@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
+from contrail.llm.text import WORD
+
+_words = re.compile(WORD)
 _random = np.random.default_rng(20)
 BYTE = _random.integers(0, 1 << 64, 256, np.uint64)
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -20,6 +25,11 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 _steps, _backs = _powers(STEP, PIECE), _powers(BACK, PIECE)
 
 
+def words_of(text: str | None) -> list[str]:
+    """The words of a text; none for NULL."""
+    return _words.findall(text) if text else []
+
+
 def mixed(codes: np.ndarray) -> np.ndarray:
     """Scramble 64-bit codes so that every bit depends on all others."""
     codes = (codes ^ (codes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -54,8 +64,12 @@ def word_hashes(text: str | None, fold_case: bool = False) -> np.ndarray:
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """One hash per run of LENGTH consecutive words."""
-    runs = max(0, len(words) - length + 1)
-    codes = np.zeros(runs, np.uint64)
-    for i in range(length if runs else 0):
-        codes = codes * STEP + words[i:i + runs]
-    return mixed(codes)
+    if len(words) < length:
+        return np.zeros(0, np.uint64)
+    out, have = words, 1
+    factors = _powers(STEP, length + 1)
+    for bit in bin(length)[3:]:  # join two runs of equal length, and one more word where the length is odd
+        out, have = out[:-have] * factors[have] + out[have:], 2 * have
+        if bit == "1":
+            out, have = out[:-1] * STEP + words[have:], have + 1
+    return mixed(out)
