@@ -19,8 +19,9 @@ SUBSETS = 12
 
 def terms(text: Column) -> Column:
     """Hashes of the distinct lower-cased words of a text, sorted; NULL and empty texts have none."""
-    words = F.filter(F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), SPACE)), lambda w: w != "")
-    return F.array_sort(F.transform(words, lambda w: F.xxhash64(w)))
+    words = F.split(F.lower(F.coalesce(text, F.lit(""))), SPACE)
+    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    return F.sort_array(F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))))
 
 
 def build_lexicon(documents: DataFrame, text: str = "text", min_share: float = 0.0005, max_share: float = 0.1,
@@ -42,26 +43,31 @@ def fingerprint(text: Column, lexicon: list[int]) -> Column:
     A text without any lexicon term is fingerprinted by all its terms.  Equal texts have
     equal fingerprints; a NULL, empty or blank text has only empty subsets.
     """
+    listed = F.expr(f"term -> term in ({','.join(f'{t}L' for t in lexicon)})") if lexicon else F.expr("term -> false")
+
     def in_band(every: Column) -> Column:
-        kept = F.filter(every, lambda t: t.isin(lexicon)) if lexicon else every
-        return bound(kept, lambda k: F.when(F.size(k) > 0, k).otherwise(every))
+        return bound(F.call_function("filter", every, listed), lambda kept: F.when(F.size(kept) > 0, kept).otherwise(every))
+
+    def placed(kept: Column) -> Column:
+        return F.transform(kept, lambda t: F.struct(
+            F.pmod(F.xxhash64(t, F.lit(1)), F.lit(SUBSETS * LEVELS[-1])).alias("place"), t.alias("term")))
+
+    def hashed(held: Column) -> Column:
+        return F.when(F.size(held) > 0, F.substring(F.hex(F.xxhash64(held["term"])), -8, 8)).otherwise("")
 
-    known = bound(terms(text), in_band)
+    def subset(within: Column, number: int) -> Column:
+        return F.filter(within, lambda p: p["place"] % SUBSETS == number)
+
+    def level(every: Column, density: int) -> Column:
+        return F.filter(every, lambda p: p["place"] % (SUBSETS * density) < SUBSETS) if density > 1 else every
 
     def subsets(within: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda s: F.transform(
-            F.filter(within, lambda p: p["subset"] == s), lambda p: p["term"]))
-
-    def hashes(kept: Column) -> Column:
-        levels = []
-        for level, density in enumerate(LEVELS):
-            placed = F.transform(kept, lambda t: F.struct(
-                F.pmod(F.xxhash64(t, F.lit(level)), F.lit(SUBSETS * density)).alias("subset"), t.alias("term")))
-            levels.append(bound(F.filter(placed, lambda p: p["subset"] < SUBSETS), subsets))
-        return F.array_join(F.transform(F.flatten(F.array(*levels)), lambda held: F.when(
-            F.size(held) > 0, F.substring(F.lpad(F.hex(F.xxhash64(held)), 16, "0"), 9, 8)).otherwise("")), ".")
-
-    return bound(known, hashes)
+        return F.array(*(bound(subset(within, number), hashed) for number in range(SUBSETS)))
+
+    def levels(every: Column) -> Column:
+        return F.array_join(F.flatten(F.array(*(bound(level(every, density), subsets) for density in LEVELS))), ".")
+
+    return bound(bound(bound(terms(text), in_band), placed), levels)
 
 
 def bound(value: Column, use) -> Column:
