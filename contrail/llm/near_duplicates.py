@@ -195,7 +195,7 @@ def _verified(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> D
 
 
 def _candidates(meetings: DataFrame, roots: DataFrame, members: DataFrame, similarity: Similarity, turn: int) -> DataFrame:
-    """Pairs (a, b) that sketches allow, a forest for each meeting of sets that are not joined yet."""
+    """Pairs (unit, a, b) that sketches allow, a forest for each meeting of sets that are not joined yet."""
     @F.arrow_udf("binary")
     def sketches(found: pa.Array) -> pa.Array:
         out = []
@@ -208,7 +208,8 @@ def _candidates(meetings: DataFrame, roots: DataFrame, members: DataFrame, simil
     def join_up(unit: pa.Table) -> pa.Table:
         bits = [np.frombuffer(x.as_buffer(), np.uint64) for x in unit["sketch"]]
         found = forest(unit["set"].to_numpy(), unit["root"].to_numpy(), unit["n"].to_numpy(), bits, similarity)
-        return pa.table([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+        return pa.table([unit["unit"].slice(0, len(found)), *(pa.array([p[i] for p in found], pa.int64()) for i in (0, 1))],
+                        names=["unit", "a", "b"])
 
     rooted = meetings.where("size > 2").join(roots, F.col("set") == F.col("node"), "left").select(
         "unit", "size", "set", F.coalesce("root", "set").alias("root"))
@@ -219,7 +220,7 @@ def _candidates(meetings: DataFrame, roots: DataFrame, members: DataFrame, simil
               .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
               .select("unit", F.least(block, "other").alias("one"), F.greatest(block, "other").alias("two"), "set", "root"))
     drawn = members.select("set", (F.length("shingles") / 8).cast("long").alias("n"), sketches("shingles").alias("sketch"))
-    return staged(placed.join(drawn, "set").groupBy("unit", "one", "two").applyInArrow(join_up, "a long, b long").distinct(),
+    return staged(placed.join(drawn, "set").groupBy("unit", "one", "two").applyInArrow(join_up, "unit long, a long, b long"),
                   "near-candidates")
 
 
@@ -244,10 +245,11 @@ def group(documents: DataFrame, text: str = "text", key: str = "doc_id", similar
                       members, similarity)
     roots, turn = components(links), 0
     while not (pairs := _candidates(meetings, roots, members, similarity, turn)).isEmpty():
-        found = _verified(pairs, members, similarity)
+        found = _verified(pairs.select("a", "b").distinct(), members, similarity)
         if not found.isEmpty():
             links = links.union(found)
             roots = components(links)
+        meetings = staged(meetings.join(pairs.select("unit").distinct(), "unit", "left_semi"), "near-meetings")
         turn += 1
 
     sets = described.join(roots, F.col("set") == F.col("node"), "left").select(
