@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.text import freeing_shuffles
+
 SPACE = r"[\x20\x09-\x0D]+"
 LEVELS = (1, 4, 16, 64)  # at level d a subset holds one in SUBSETS * d terms
 SUBSETS = 12
@@ -33,7 +35,8 @@ def build_lexicon(documents: DataFrame, text: str = "text", min_share: float = 0
     rows = documents.count()
     counts = documents.select(F.explode(terms(F.col(text))).alias("term")).groupBy("term").count()
     band = F.col("count").between(max(2.0, min_share * rows), max(2.0, max_share * rows))
-    found = counts.where(band).orderBy(F.desc("count"), "term").limit(max_terms).collect()
+    with freeing_shuffles(documents.sparkSession):
+        found = counts.where(band).orderBy(F.desc("count"), "term").limit(max_terms).collect()
     return sorted(r["term"] for r in found)
 
 
