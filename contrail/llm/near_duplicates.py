@@ -88,19 +88,25 @@ def segment_keys(found: np.ndarray, similarity: Similarity) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
-def sketch(found: np.ndarray, width: int, seed: int) -> np.ndarray:
-    """Parity sketch of a set: WIDTH (a power of two) words of 64 bits."""
-    code = mixed(found + np.uint64(seed))
+def sketch(found: np.ndarray, similarity: Similarity, turn: int = 0) -> np.ndarray:
+    """Parity sketch of a set in words of 64 bits; every TURN draws other bits and has four times as many."""
+    width = 1 << (max(2, (int(similarity.most_apart(2 * len(found))) // 2).bit_length()) + 2 * turn)
+    code = mixed(found + np.uint64(turn + 1))
     out = np.zeros(width, np.uint64)
     np.bitwise_xor.at(out, (code >> np.uint64(6)).astype(np.int64) & (width - 1), np.uint64(1) << (code & np.uint64(63)))
     return out
 
 
+def folded(bits: np.ndarray, width: int) -> np.ndarray:
+    """A sketch narrowed to WIDTH words, as if it had been drawn with that width."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, width), axis=0)
+
+
 def forest(sets: np.ndarray, roots: np.ndarray, sizes: np.ndarray, sketches: list[np.ndarray],
            similarity: Similarity) -> list[tuple[int, int]]:
     """Closest candidate pairs that join sets of different ROOTS wherever a link is possible."""
     width = min(map(len, sketches))
-    bits = np.array([np.bitwise_xor.reduce(s.reshape(-1, width), axis=0) for s in sketches])
+    bits = np.array([folded(s, width) for s in sketches])
     names, groups = np.unique(roots, return_inverse=True)
     largest, ends = np.bincount(groups).argmax(), []
     for i in np.flatnonzero(groups != largest):  # sets of the largest group are met by all others
@@ -128,30 +134,32 @@ def forest(sets: np.ndarray, roots: np.ndarray, sizes: np.ndarray, sketches: lis
 
 
 def _describe(documents: DataFrame, similarity: Similarity, size: int) -> DataFrame:
-    """(id, copy, n, set, keys) of DOCUMENTS (id, copy, text); equal sets share their number.
+    """(id, copy, n, set, keys, sketch) of DOCUMENTS (id, copy, text); equal sets share their number.
 
-    A task gives the keys of a set only with the first document that has it.
+    A task gives the keys and the sketch of a set only with the first document that has it.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            n, numbers, keys = [], [], []
+            n, numbers, keys, bits = [], [], [], []
             for value in batch.column(2).to_pylist():
                 found = shingles(value, size)
                 n.append(len(found))
                 numbers.append(set_number(found))
                 new = len(found) and numbers[-1] not in seen
                 keys.append(segment_keys(found, similarity) if new else np.zeros(0, np.int64))
+                bits.append(sketch(found, similarity).tobytes() if len(keys[-1]) else None)
                 seen.add(numbers[-1])
             if len(seen) > MAX_SEEN:
                 seen.clear()
             joined = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)], dtype=np.int32),
                                               np.concatenate([np.zeros(0, np.int64), *keys]))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(n, pa.int64()),
-                                              pa.array(numbers, pa.int64()), joined], ["id", "copy", "n", "set", "keys"])
+                                              pa.array(numbers, pa.int64()), joined, pa.array(bits, pa.binary())],
+                                             ["id", "copy", "n", "set", "keys", "sketch"])
 
     kind = documents.schema["id"].dataType.simpleString()
-    return documents.mapInArrow(describe, f"id {kind}, copy long, n long, set long, keys array<long>")
+    return documents.mapInArrow(describe, f"id {kind}, copy long, n long, set long, keys array<long>, sketch binary")
 
 
 def _meetings(described: DataFrame) -> DataFrame:
@@ -164,15 +172,36 @@ def _meetings(described: DataFrame) -> DataFrame:
         .where("size > 1").distinct(), "near-meetings")
 
 
-def _members(documents: DataFrame, described: DataFrame, meetings: DataFrame, size: int) -> DataFrame:
-    """(set, shingles) of all sets that meet others, read from one document each."""
+def _sketches(described: DataFrame, meetings: DataFrame) -> DataFrame:
+    """(set, n, sketch) of all sets that meet others."""
+    return staged(described.where("sketch is not null").join(meetings.select("set").distinct(), "set", "left_semi")
+                  .select("set", "n", "sketch").dropDuplicates(["set"]), "near-sketches")
+
+
+def _possible(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The PAIRS (a, b) whose sketches are not too far apart for a link."""
+    @F.arrow_udf("boolean")
+    def near(ones: pa.Array, others: pa.Array, totals: pa.Array) -> pa.Array:
+        out = []
+        for one, other in zip(ones, others):
+            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
+            width = min(len(a), len(b))
+            out.append(np.bitwise_count(folded(a, width) ^ folded(b, width)).sum(dtype=np.int64))
+        return pa.array(np.array(out, np.int64) <= similarity.most_apart(totals.to_numpy()))
+
+    return staged(pairs.join(sketches.toDF("a", "n", "x"), "a").join(sketches.toDF("b", "m", "y"), "b")
+                  .where(near("x", "y", F.col("n") + F.col("m"))).select("a", "b"), "near-pairs")
+
+
+def _members(documents: DataFrame, described: DataFrame, sets: DataFrame, size: int) -> DataFrame:
+    """(set, shingles) of the given SETS, read from one document each."""
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles(value, size) for value in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(map(set_number, found), pa.int64()),
                                               pa.array([f.tobytes() for f in found], pa.binary())], ["set", "shingles"])
 
-    chosen = (described.join(meetings.select("set").distinct(), "set", "left_semi").groupBy("set")
+    chosen = (described.join(sets.distinct(), "set", "left_semi").groupBy("set")
               .agg(F.min(F.struct("copy", "id")).alias("one")).select(F.col("one.id").alias("_id"), F.col("one.copy").alias("_copy")))
     texts = documents.join(chosen, (F.col("copy") == F.col("_copy")) & F.col("id").eqNullSafe(F.col("_id")), "left_semi")
     return staged(texts.select("text").mapInArrow(members, "set long, shingles binary").dropDuplicates(["set"]), "near-members")
@@ -194,17 +223,17 @@ def _verified(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> D
                   .where(linked("x", "y")).select("a", "b"), "near-links")
 
 
-def _candidates(meetings: DataFrame, roots: DataFrame, members: DataFrame, similarity: Similarity, turn: int) -> DataFrame:
-    """Pairs (unit, a, b) that sketches allow, a forest for each meeting of sets that are not joined yet."""
+def _redrawn(members: DataFrame, similarity: Similarity, turn: int) -> DataFrame:
+    """(set, n, sketch) with the sketches of a later TURN."""
     @F.arrow_udf("binary")
-    def sketches(found: pa.Array) -> pa.Array:
-        out = []
-        for x in found:
-            values = np.frombuffer(x.as_buffer(), np.uint64)
-            apart = int(similarity.most_apart(2 * len(values)))
-            out.append(sketch(values, 1 << (max(2, (apart // 2).bit_length()) + 2 * turn), turn + 1).tobytes())
-        return pa.array(out, pa.binary())
+    def drawn(found: pa.Array) -> pa.Array:
+        return pa.array([sketch(np.frombuffer(x.as_buffer(), np.uint64), similarity, turn).tobytes() for x in found], pa.binary())
+
+    return members.select("set", (F.length("shingles") / 8).cast("long").alias("n"), drawn("shingles").alias("sketch"))
 
+
+def _candidates(meetings: DataFrame, roots: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs (unit, a, b) that sketches allow, a forest for each meeting of sets that are not joined yet."""
     def join_up(unit: pa.Table) -> pa.Table:
         bits = [np.frombuffer(x.as_buffer(), np.uint64) for x in unit["sketch"]]
         found = forest(unit["set"].to_numpy(), unit["root"].to_numpy(), unit["n"].to_numpy(), bits, similarity)
@@ -219,8 +248,7 @@ def _candidates(meetings: DataFrame, roots: DataFrame, members: DataFrame, simil
     placed = (rooted.join(parted.select("unit"), "unit", "left_semi")
               .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
               .select("unit", F.least(block, "other").alias("one"), F.greatest(block, "other").alias("two"), "set", "root"))
-    drawn = members.select("set", (F.length("shingles") / 8).cast("long").alias("n"), sketches("shingles").alias("sketch"))
-    return staged(placed.join(drawn, "set").groupBy("unit", "one", "two").applyInArrow(join_up, "unit long, a long, b long"),
+    return staged(placed.join(sketches, "set").groupBy("unit", "one", "two").applyInArrow(join_up, "unit long, a long, b long"),
                   "near-candidates")
 
 
@@ -240,17 +268,22 @@ def group(documents: DataFrame, text: str = "text", key: str = "doc_id", similar
     read = documents.select(F.col(key).alias("id"), copy.alias("copy"), F.col(text).alias("text"))
     described = staged(_describe(read, similarity, shingle), "near-sets")
     meetings = _meetings(described)
-    members = _members(read, described, meetings, shingle)
-    links = _verified(meetings.where("set > hub").select(F.col("hub").alias("a"), F.col("set").alias("b")).distinct(),
-                      members, similarity)
+    sketches = _sketches(described, meetings)
+    pairs = _possible(meetings.where("set > hub").select(F.col("hub").alias("a"), F.col("set").alias("b")).distinct(),
+                      sketches, similarity)
+    members = _members(read, described, pairs.select(F.explode(F.array("a", "b")).alias("set")), shingle)
+    links = _verified(pairs, members, similarity)
     roots, turn = components(links), 0
-    while not (pairs := _candidates(meetings, roots, members, similarity, turn)).isEmpty():
+    while not (pairs := _candidates(meetings, roots, sketches, similarity)).isEmpty():
+        meetings = staged(meetings.join(pairs.select("unit").distinct(), "unit", "left_semi"), "near-meetings")
+        if turn == 0:  # later turns need no other sets
+            members = _members(read, described, meetings.select("set"), shingle)
         found = _verified(pairs.select("a", "b").distinct(), members, similarity)
         if not found.isEmpty():
             links = links.union(found)
             roots = components(links)
-        meetings = staged(meetings.join(pairs.select("unit").distinct(), "unit", "left_semi"), "near-meetings")
         turn += 1
+        sketches = _redrawn(members, similarity, turn)
 
     sets = described.join(roots, F.col("set") == F.col("node"), "left").select(
         "id", "copy", "n", F.coalesce("root", "set").alias("root")).distinct()
