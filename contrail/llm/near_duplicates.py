@@ -104,7 +104,10 @@ def folded(bits: np.ndarray, width: int) -> np.ndarray:
 
 def forest(sets: np.ndarray, roots: np.ndarray, sizes: np.ndarray, sketches: list[np.ndarray],
            similarity: Similarity) -> list[tuple[int, int]]:
-    """Closest candidate pairs that join sets of different ROOTS wherever a link is possible."""
+    """Closest candidate pairs that join sets of different ROOTS wherever a link is possible.
+
+    Each set of a candidate pair, chosen or not, is also given as a pair with itself.
+    """
     width = min(map(len, sketches))
     bits = np.array([folded(s, width) for s in sketches])
     names, groups = np.unique(roots, return_inverse=True)
@@ -116,6 +119,7 @@ def forest(sets: np.ndarray, roots: np.ndarray, sizes: np.ndarray, sketches: lis
         near = distance <= similarity.most_apart(total)
         ends.append(np.stack([np.full(near.sum(), i), others[near], distance[near] * 10_000 // total[near]], axis=1))
     pairs = np.concatenate(ends)
+    out = [(sets[i], sets[i]) for i in np.unique(pairs[:, :2])]
     root = list(range(len(names)))
 
     def top(i: int) -> int:
@@ -123,13 +127,10 @@ def forest(sets: np.ndarray, roots: np.ndarray, sizes: np.ndarray, sketches: lis
             root[i] = i = root[root[i]]
         return i
 
-    out = []
     for i, j, _ in pairs[np.argsort(pairs[:, 2], kind="stable")].tolist():
         if (a := top(groups[i])) != (b := top(groups[j])):
             root[a] = b
             out.append((min(sets[i], sets[j]), max(sets[i], sets[j])))
-            if len(out) == len(names) - 1:
-                break
     return out
 
 
@@ -162,11 +163,11 @@ def _describe(documents: DataFrame, similarity: Similarity, size: int) -> DataFr
     return documents.mapInArrow(describe, f"id {kind}, copy long, n long, set long, keys array<long>, sketch binary")
 
 
-def _meetings(described: DataFrame) -> DataFrame:
-    """(unit, size, hub, set): sets that share a segment; those that meet in many segments are listed once."""
+def _meetings(places: DataFrame) -> DataFrame:
+    """(unit, size, hub, set): sets with a common key in PLACES (key, set); those that meet at many are listed once."""
     here = Window.partitionBy("key")
     return staged(
-        described.select(F.explode("keys").alias("key"), "set").repartition("key").distinct()
+        places.repartition("key").distinct()
         .select(F.bit_xor(F.xxhash64("set")).over(here).alias("unit"), F.count("*").over(here).alias("size"),
                 F.min("set").over(here).alias("hub"), "set")
         .where("size > 1").distinct(), "near-meetings")
@@ -233,11 +234,14 @@ def _redrawn(members: DataFrame, similarity: Similarity, turn: int) -> DataFrame
 
 
 def _candidates(meetings: DataFrame, roots: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs (unit, a, b) that sketches allow, a forest for each meeting of sets that are not joined yet."""
+    """(unit, a, b): pairs that sketches allow, a forest for each meeting of sets that are not joined yet.
+
+    Rows with a = b list all sets of a meeting that may still have links.
+    """
     def join_up(unit: pa.Table) -> pa.Table:
         bits = [np.frombuffer(x.as_buffer(), np.uint64) for x in unit["sketch"]]
         found = forest(unit["set"].to_numpy(), unit["root"].to_numpy(), unit["n"].to_numpy(), bits, similarity)
-        return pa.table([unit["unit"].slice(0, len(found)), *(pa.array([p[i] for p in found], pa.int64()) for i in (0, 1))],
+        return pa.table([pa.array([unit["unit"][0].as_py()] * len(found), pa.int64()), *(pa.array([p[i] for p in found], pa.int64()) for i in (0, 1))],
                         names=["unit", "a", "b"])
 
     rooted = meetings.where("size > 2").join(roots, F.col("set") == F.col("node"), "left").select(
@@ -267,7 +271,7 @@ def group(documents: DataFrame, text: str = "text", key: str = "doc_id", similar
     copy = F.xxhash64(F.col(text))
     read = documents.select(F.col(key).alias("id"), copy.alias("copy"), F.col(text).alias("text"))
     described = staged(_describe(read, similarity, shingle), "near-sets")
-    meetings = _meetings(described)
+    meetings = _meetings(described.select(F.explode("keys").alias("key"), "set"))
     sketches = _sketches(described, meetings)
     pairs = _possible(meetings.where("set > hub").select(F.col("hub").alias("a"), F.col("set").alias("b")).distinct(),
                       sketches, similarity)
@@ -275,13 +279,15 @@ def group(documents: DataFrame, text: str = "text", key: str = "doc_id", similar
     links = _verified(pairs, members, similarity)
     roots, turn = components(links), 0
     while not (pairs := _candidates(meetings, roots, sketches, similarity)).isEmpty():
-        meetings = staged(meetings.join(pairs.select("unit").distinct(), "unit", "left_semi"), "near-meetings")
         if turn == 0:  # later turns need no other sets
-            members = _members(read, described, meetings.select("set"), shingle)
-        found = _verified(pairs.select("a", "b").distinct(), members, similarity)
+            members = _members(read, described, pairs.select(F.col("a").alias("set")), shingle)
+        found = _verified(pairs.where("a < b").select("a", "b").distinct(), members, similarity)
         if not found.isEmpty():
             links = links.union(found)
             roots = components(links)
+        # Where every pair of a forest was a link, nothing is left to compare.
+        open_ = pairs.where("a < b").join(found, ["a", "b"], "left_anti").select("unit").distinct()
+        meetings = _meetings(pairs.where("a = b").join(open_, "unit", "left_semi").select(F.col("unit").alias("key"), F.col("a").alias("set")))
         turn += 1
         sketches = _redrawn(members, similarity, turn)
 
