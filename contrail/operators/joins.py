@@ -1,37 +1,25 @@
-"""Joins against small derived tables with an explicit size check.
+"""Joins against small derived tables.
 
-A dimension or lookup derived from the flights is small in practice, but its
-size is data-dependent.  ``attach`` materialises the small side once (it is
-reused anyway), counts it, and broadcasts it only when the count proves it fits;
-otherwise it falls back to a shuffle join that adaptive execution can still
-convert or split for skew.
+A dimension or lookup derived from the flights is small in practice, but its size
+depends on the data.  Such a table is stored in the shared folder and read back, so
+Spark knows its size in bytes and broadcasts it only if it is below the session's
+broadcast threshold.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest number of rows broadcast to every executor.  Dimension rows are a few
-# hundred bytes, so this bounds a broadcast at well under 1 GiB.
-MAX_BROADCAST_ROWS = 2_000_000
+from contrail.sources.tables import new_output_dir
 
 
-def materialize(df: DataFrame) -> tuple[DataFrame, int]:
-    """Persist a derived table (memory, spilling to disk) and return it with its row count."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return kept, kept.count()
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a derived table once: write it to the shared folder and read it back."""
+    path = new_output_dir(df.sparkSession, "derived")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def attach(big: DataFrame, small: DataFrame, on, how: str = "left",
-           max_rows: int = MAX_BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
-    """Join BIG to SMALL, broadcasting SMALL only when its counted size is within MAX_ROWS.
-
-    ROWS, when given, is an already counted size of SMALL (for example a
-    projection of a materialised dimension), which saves counting it again.
-    """
-    if rows is None:
-        small, rows = materialize(small)
-    side = F.broadcast(small) if rows <= max_rows else small
-    return big.join(side, on, how)
+def attach(big: DataFrame, small: DataFrame, on, how: str = "left", stored: bool = False) -> DataFrame:
+    """Join BIG to SMALL, which is materialised first unless it is STORED already."""
+    return big.join(small if stored else materialize(small), on, how)

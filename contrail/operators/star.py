@@ -180,7 +180,7 @@ def flight_cube(flights: DataFrame, keys: list[str] = CUBE_KEYS, counters: list[
     combination (map-side partial aggregation absorbs hubs and big carriers).
     COUNTERS limits the computed counters, so the scan reads only their columns.
     """
-    cube, _ = materialize(flights.groupBy(*keys).agg(*flight_counters(counters)))
+    cube = materialize(flights.groupBy(*keys).agg(*flight_counters(counters)))
     return cube
 
 
@@ -379,10 +379,10 @@ def delay_mart(flights: DataFrame, airlines: DataFrame) -> DataFrame:
         pct_or_zero(C("DelayedFlights"), F.sum("DelayedFlights").over(window))
         .alias("DelayContributionPercent"),
     )
-    airlines, n_airlines = materialize(airlines)
+    airlines = materialize(airlines)
     names = airlines.select(C("AirlineCode").alias("Marketing_Airline_Network"), "AirlineCode",
                             "AirlineName", "AirlineLabel")
-    return attach(out, names, "Marketing_Airline_Network", "left", rows=n_airlines).drop(
+    return attach(out, names, "Marketing_Airline_Network", "left", stored=True).drop(
         "Marketing_Airline_Network")
 
 
@@ -421,9 +421,9 @@ def reliability_mart(flights: DataFrame, airlines: DataFrame | None = None, airp
     if airlines is None:
         dims = dimensions_from_cube(cube)
         airlines, airports, routes = dims["dim_airline"], dims["dim_airport"], dims["dim_route"]
-    airlines, n_airlines = materialize(airlines)
-    airports, n_airports = materialize(airports)
-    routes, n_routes = materialize(routes)
+    airlines = materialize(airlines)
+    airports = materialize(airports)
+    routes = materialize(routes)
     airline_dim = airlines.select(
         C("AirlineCode").alias("Marketing_Airline_Network"), "AirlineCode", "AirlineName", "AirlineLabel",
         *[C(c).alias(f"Airline{c}") for c in ["FlightCount", "OnTimeRate", "CancellationRate",
@@ -443,10 +443,10 @@ def reliability_mart(flights: DataFrame, airlines: DataFrame | None = None, airp
             C("StateCode").alias(f"{prefix}StateCode"), C("Region").alias(f"{prefix}Region"),
             *[C(m).alias(f"{prefix}{m}") for m in airport_metrics])
 
-    out = attach(facts, airline_dim, "Marketing_Airline_Network", "left", rows=n_airlines)
-    out = attach(out, route_dim, ["Route", "StatePair"], "left", rows=n_routes)
-    out = attach(out, airport_side("Origin", "Origin"), "Origin", "left", rows=n_airports)
-    out = attach(out, airport_side("Dest", "Dest"), "Dest", "left", rows=n_airports)
+    out = attach(facts, airline_dim, "Marketing_Airline_Network", "left", stored=True)
+    out = attach(out, route_dim, ["Route", "StatePair"], "left", stored=True)
+    out = attach(out, airport_side("Origin", "Origin"), "Origin", "left", stored=True)
+    out = attach(out, airport_side("Dest", "Dest"), "Dest", "left", stored=True)
     return out.drop("Marketing_Airline_Network", "Origin", "Dest")
 
 
@@ -457,8 +457,8 @@ def flights_enriched(fact: DataFrame, airlines: DataFrame, airports: DataFrame,
     The dimensions are counted before they are broadcast (see ``attach``); the
     airport dimension is joined twice, once per role.
     """
-    airlines, n_airlines = materialize(airlines)
-    airports, n_airports = materialize(airports)
+    airlines = materialize(airlines)
+    airports = materialize(airports)
     airline_dim = airlines.select(C("AirlineKey").alias("MarketingAirlineKey"), "AirlineCode",
                                   "AirlineName", "AirlineLabel",
                                   C("ReliabilityScore").alias("AirlineReliabilityScore"))
@@ -472,7 +472,7 @@ def flights_enriched(fact: DataFrame, airlines: DataFrame, airports: DataFrame,
     route_dim = (routes.groupBy("RouteKey")
                  .agg(F.min("Route").alias("Route"),
                       F.min("ReliabilityScore").alias("RouteReliabilityScore")))
-    out = attach(fact, airline_dim, "MarketingAirlineKey", "left", rows=n_airlines)
-    out = attach(out, airport_side("Origin"), "OriginAirportKey", "left", rows=n_airports)
-    out = attach(out, airport_side("Dest"), "DestAirportKey", "left", rows=n_airports)
+    out = attach(fact, airline_dim, "MarketingAirlineKey", "left", stored=True)
+    out = attach(out, airport_side("Origin"), "OriginAirportKey", "left", stored=True)
+    out = attach(out, airport_side("Dest"), "DestAirportKey", "left", stored=True)
     return attach(out, route_dim, "RouteKey", "left")

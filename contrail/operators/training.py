@@ -130,7 +130,7 @@ def history_lookups(flights: DataFrame, train_end: str = TRAIN_END) -> dict[str,
     The grouped history (entities x 13 month slots) is persisted once, so the
     seven lookups read one scan of the flights.
     """
-    h, _ = materialize(entity_history(flights, train_end))
+    h = materialize(entity_history(flights, train_end))
     arr = reliability_score(C("arr_on"), C("arr_den"), C("cancelled"), C("diverted"), C("n"))
     dep = reliability_score(C("dep_on"), C("dep_den"), C("cancelled"), C("diverted"), C("n"))
     dest = F.coalesce(ratio_round(C("arr_on").cast("decimal(38,0)") * 100, C("arr_den"), 2), F.lit(0.0))

@@ -7,9 +7,6 @@ scoring jobs reload exactly what training produced.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Imputer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,7 +17,7 @@ from contrail.operators import scoring as sc
 from contrail.operators import star
 from contrail.operators import training as tr
 from contrail.operators.joins import attach
-from contrail.sources.tables import new_output_dir, read_flights, read_table, shared_dir
+from contrail.sources.tables import new_output_dir, path_exists, read_flights, read_table, shared_dir, table_version
 
 C = F.col
 
@@ -109,8 +106,8 @@ def feature_vectors(spark, base_dir):
 
 # ------------------------------------------------------------------ models
 def model_dir(spark: SparkSession, base_dir: str) -> str:
-    ident = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark).rstrip('/')}/models/delay-{ident}"
+    """Where the model for the flights as they are now is saved; other data means another folder."""
+    return f"{shared_dir(spark).rstrip('/')}/models/delay-{table_version(_flights(spark, base_dir))}"
 
 
 def fit_delay_model(spark: SparkSession, base_dir: str) -> PipelineModel:
@@ -124,10 +121,8 @@ def fit_delay_model(spark: SparkSession, base_dir: str) -> PipelineModel:
 
 def delay_model(spark: SparkSession, base_dir: str) -> PipelineModel:
     """The saved production model for this input, trained on first use."""
-    try:
-        return PipelineModel.load(model_dir(spark, base_dir))
-    except Exception:
-        return fit_delay_model(spark, base_dir)
+    path = model_dir(spark, base_dir)
+    return PipelineModel.load(path) if path_exists(spark, f"{path}/metadata/_SUCCESS") else fit_delay_model(spark, base_dir)
 
 
 def train_delay_model(spark, base_dir):

@@ -22,8 +22,8 @@ def _flights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flights for jobs that return one row per flight (per-row work is spread over cores)."""
-    return read_flights(spark, base_dir, spread_rows=True)
+    """Flights for jobs that return one row per flight."""
+    return read_flights(spark, base_dir)
 
 
 # ------------------------------------------------------------ row features

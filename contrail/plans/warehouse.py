@@ -29,7 +29,7 @@ def build_gold(flights: DataFrame) -> dict[str, DataFrame]:
     base = star.gold_base(flights)
     cube = star.flight_cube(flights)
     dims = {"dim_date": star.dim_date(flights), **star.dimensions_from_cube(cube)}
-    dims = {k: materialize(v)[0] for k, v in dims.items()}
+    dims = {k: materialize(v) for k, v in dims.items()}
     return {
         **dims,
         "fact_flights": star.fact_flights(base),
@@ -96,9 +96,9 @@ VIEW_NAMES = ["airline_kpi_summary", "top20_routes_per_airline_year", "bottom20_
 def reporting_views(spark: SparkSession, flights: DataFrame) -> dict[str, DataFrame]:
     cube = star.flight_cube(flights)
     dims = star.dimensions_from_cube(cube)
-    airlines = materialize(dims["dim_airline"])[0]
-    airports = materialize(dims["dim_airport"])[0]
-    routes = materialize(dims["dim_route"])[0]
+    airlines = materialize(dims["dim_airline"])
+    airports = materialize(dims["dim_airport"])
+    routes = materialize(dims["dim_route"])
     mart = star.reliability_mart(flights, airlines, airports, routes, cube=cube)
     return {
         "airline_kpi_summary": views.airline_kpi_summary(flights, airlines),

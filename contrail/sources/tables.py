@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -13,34 +15,26 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Scan one Parquet table; Catalyst pushes filters and prunes columns into the scan."""
+    return spark.read.parquet(table_path(base_dir, name))
 
-    A table stored as one large row group scans as a single task, which would
-    run every row-level expression serially.  Large tables scan as many
-    partitions and are returned untouched, so no shuffle is added at scale.
-    Filters and column pruning still reach the Parquet scan below the
-    repartition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
 
+def read_flights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed 35-column flight table."""
+    return read_table(spark, base_dir, "flight_records")
 
-def read_table(spark: SparkSession, base_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
-    """Scan one Parquet table; Catalyst pushes filters and prunes columns into the scan.
 
-    ``spread_rows`` is for jobs whose cost is per-row expressions rather than an
-    aggregation (which already reduces rows inside the scan task).
-    """
-    df = spark.read.parquet(table_path(base_dir, name))
-    return spread(df) if spread_rows else df
+def table_version(table: DataFrame) -> str:
+    """Short text that changes when a file of TABLE is added, removed or replaced."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return f"{files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0] or 0:x}".replace("-", "n")
 
 
-def read_flights(spark: SparkSession, base_dir: str, spread_rows: bool = False) -> DataFrame:
-    """The typed 35-column flight table."""
-    return read_table(spark, base_dir, "flight_records", spread_rows)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists at PATH, in any store that Spark can read."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
@@ -52,9 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for job output and lineage cuts.
 
     It is the session's checkpoint directory (``spark.checkpoint.dir``), which on
-    a cluster names shared storage every executor can reach.  Only when the
-    session has none (a local run or a test) is a fresh private folder created
-    and registered as the checkpoint directory.
+    a cluster names shared storage every executor can reach.  A local session
+    without one gets a fresh private folder; on a cluster its absence is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -64,8 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return sc.getCheckpointDir()
-    import tempfile
-
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="contrail-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir()

@@ -24,22 +24,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from contrail.functions.schema import FLIGHT_COLUMNS
 from contrail.sources.bronze import to_silver
+from contrail.sources.tables import path_exists
 
 C = F.col
 META = ["_ingested_at", "_source_file"]
 ROW_HASH = "_row_sha"
+EXACT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}  # JSON text keeps only milliseconds otherwise
 
 
 def with_row_hash(raw: DataFrame) -> DataFrame:
     """SHA-256 of the whole raw row (every column, NULLs distinguished from text)."""
-    return raw.withColumn(ROW_HASH, F.sha2(F.to_json(F.struct(*[C(f"`{c}`") for c in raw.columns])), 256))
-
-
-def _stored(spark: SparkSession, sink_dir: str):
-    try:
-        return spark.read.parquet(sink_dir)
-    except Exception:
-        return None
+    return raw.withColumn(ROW_HASH, F.sha2(F.to_json(F.struct(*[C(f"`{c}`") for c in raw.columns]), EXACT), 256))
 
 
 def append_batch(batch: DataFrame, sink_dir: str) -> None:
@@ -48,12 +43,11 @@ def append_batch(batch: DataFrame, sink_dir: str) -> None:
     keyed = with_row_hash(batch)
     first = [F.first(c).alias(c) for c in keyed.columns if c != ROW_HASH]
     unique = keyed.groupBy(ROW_HASH).agg(*first)
-    stored = _stored(spark, sink_dir)
-    if stored is not None:
+    if path_exists(spark, sink_dir):
         span = unique.agg(F.min("_ingested_at"), F.max("_ingested_at")).first()
         if span[0] is None:
             return
-        seen = stored.where(C("_ingested_at").between(span[0], span[1])).select(ROW_HASH)
+        seen = spark.read.parquet(sink_dir).where(C("_ingested_at").between(span[0], span[1])).select(ROW_HASH)
         unique = unique.join(seen, ROW_HASH, "left_anti")
     typed = to_silver(unique, extra=META + [ROW_HASH])
     typed.write.mode("append").partitionBy("Year").parquet(sink_dir)
