@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_PIECES, MAX_PAIRS = 200_000, 500_000  # remembered results per Python process
+MAX_PIECES, MAX_PAIRS = 100_000, 200_000  # remembered results per Python process
 NONE = -1
 
 
@@ -36,7 +36,7 @@ class Vocabulary:
     def _reset(self) -> None:
         self._pattern = regex.compile(self.split)
         self._pieces: dict[str, list[int]] = {}
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self._pairs: dict[int, bool] = {}
 
     def __getstate__(self) -> dict:
         return {"ranks": self.ranks, "split": self.split, "tokens": self.tokens, "longest": self.longest}
@@ -57,12 +57,13 @@ class Vocabulary:
 
     def fits(self, left: int, right: int) -> bool:
         """Whether RIGHT may follow LEFT (NONE: begin the string) in an encoding."""
-        known = self._pairs.get((left, right))
+        pair = (left << 32) + right
+        known = self._pairs.get(pair)
         if known is None:
             if len(self._pairs) >= MAX_PAIRS:
                 self._pairs.clear()
             wanted = [right] if left == NONE else [left, right]
-            known = self._pairs[left, right] = self.merged(b"".join(self.tokens[t] for t in wanted)) == wanted
+            known = self._pairs[pair] = self.merged(b"".join(self.tokens[t] for t in wanted)) == wanted
         return known
 
     def encode_piece(self, data: bytes) -> list[int]:
@@ -157,9 +158,9 @@ def encode(documents: DataFrame, vocabulary: Broadcast, text: str = "text", into
     """
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        found = [vocabulary.value.encode(t) if t else [] for t in texts.to_pylist()]
+        found = [np.array(vocabulary.value.encode(t.as_py() or ""), np.int32) for t in texts]
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32),
-                                        np.array([i for part in found for i in part], np.int32))
+                                        np.concatenate([np.zeros(0, np.int32), *found]))
 
     return documents.withColumn(into, ids(F.col(text)))
 
@@ -168,6 +169,6 @@ def decode(documents: DataFrame, vocabulary: Broadcast, ids: str = "token_ids",
     """DOCUMENTS with column INTO: the bytes that the token ids stand for (UTF-8 of the encoded text)."""
     @F.arrow_udf("binary")
     def data(lists: pa.Array) -> pa.Array:
-        return pa.array([vocabulary.value.decode(part or []) for part in lists.to_pylist()], pa.binary())
+        return pa.array([vocabulary.value.decode(part.as_py() or []) for part in lists], pa.binary())
 
     return documents.withColumn(into, data(F.col(ids)))
