@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -20,12 +21,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_PIECES, MAX_PAIRS = 200_000, 500_000  # remembered results per Python process
+MAX_PIECES, MAX_PAIRS = 400_000, 500_000  # remembered results per Python process
+SHORT = 64  # bytes of a piece of which results are remembered
 NONE = -1
 
 
+class Remembered(dict):
+    """Results of FUNCTION by argument, but for long ones; starts anew when it holds MOST of them."""
+
+    def __init__(self, function, most: int):
+        super().__init__()
+        self.function, self.most = function, most
+
+    def __missing__(self, key):
+        if len(self) >= self.most:
+            self.clear()
+        result = self.function(key)
+        if isinstance(key, int) or len(key) <= SHORT:
+            self[key] = result
+        return result
+
+
 class Vocabulary:
-    """Tokens by rank, with the validity of single tokens and token pairs remembered as they come up."""
+    """Tokens by rank, with the encodings of short pieces and the validity of token pairs remembered."""
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
         self.ranks, self.split = ranks, split
@@ -35,8 +53,13 @@ class Vocabulary:
 
     def _reset(self) -> None:
         self._pattern = regex.compile(self.split)
-        self._pieces: dict[str, list[int]] = {}
-        self._pairs: dict[int, bool] = {}
+        self.finder = ahocorasick.Automaton()  # takes text: one character per byte
+        for token, rank in self.ranks.items():
+            self.finder.add_word(token.decode("latin-1"), (rank, len(token)))
+        self.finder.make_automaton()
+        self._pieces = Remembered(self._piece_ids, MAX_PIECES)
+        self._halves = Remembered(lambda token: self.merged(self.tokens[token], 2), len(self.ranks) + 1)
+        self.pairs = Remembered(lambda pair: self.fits(pair >> 32, pair & 0xFFFFFFFF), MAX_PAIRS)
 
     def __getstate__(self) -> dict:
         return {"ranks": self.ranks, "split": self.split, "tokens": self.tokens, "longest": self.longest}
@@ -45,10 +68,10 @@ class Vocabulary:
         self.__dict__.update(state)
         self._reset()
 
-    def merged(self, data: bytes) -> list[int]:
-        """Encoding by the definition: join the neighbours of lowest rank until none can be joined."""
+    def merged(self, data: bytes, least: int = 1) -> list[int]:
+        """Encoding by the definition: join the neighbours of lowest rank, down to LEAST parts, while any can be joined."""
         parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > least:
             rank, at = min((self.ranks.get(a + b, 1 << 60), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if rank == 1 << 60:
                 break
@@ -56,34 +79,32 @@ class Vocabulary:
         return [self.ranks[p] for p in parts]
 
     def fits(self, left: int, right: int) -> bool:
-        """Whether RIGHT may follow LEFT (NONE: begin the string) in an encoding."""
-        pair = (left << 32) + right
-        known = self._pairs.get(pair)
-        if known is None:
-            if len(self._pairs) >= MAX_PAIRS:
-                self._pairs.clear()
-            wanted = [right] if left == NONE else [left, right]
-            known = self._pairs[pair] = self.merged(b"".join(self.tokens[t] for t in wanted)) == wanted
-        return known
+        """Whether RIGHT may follow LEFT in an encoding: no join across their border comes before their own joins.
+
+        The joins that made both tokens are undone, the latest first; at each step the two
+        parts at the border must not have been joined before the join just undone.
+        """
+        ranks, tokens = self.ranks, self.tokens
+        latest = 1 << 60
+        while ranks.get(tokens[left] + tokens[right], 1 << 60) >= latest:
+            if len(tokens[left]) == len(tokens[right]) == 1:
+                return True
+            if len(tokens[right]) == 1 or (left > right and len(tokens[left]) > 1):
+                latest, left = left, self._halves[left][1]
+            else:  # of two equal joins the left one comes first
+                latest, right = right + 1, self._halves[right][0]
+        return False
 
     def encode_piece(self, data: bytes) -> list[int]:
         whole = self.ranks.get(data)
         return [whole] if whole is not None else Prefixes(self, data).ids()
 
-    def encode(self, text: str) -> list[int]:
+    def _piece_ids(self, piece: str) -> bytes:
+        return np.array(self.encode_piece(piece.encode()), np.int32).tobytes()
+
+    def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; each match of the split pattern is encoded on its own."""
-        ids: list[int] = []
-        pieces = self._pieces
-        for piece in self._pattern.findall(text):
-            known = pieces.get(piece)
-            if known is None:
-                known = self.encode_piece(piece.encode())
-                if len(piece) <= 64:
-                    if len(pieces) >= MAX_PIECES:
-                        pieces.clear()
-                    pieces[piece] = known
-            ids += known
-        return ids
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._pattern.findall(text))), np.int32)
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -96,19 +117,22 @@ class Prefixes:
         self.vocabulary, self.data, self.last = vocabulary, b"", [NONE]
         self.append(data)
 
-    def _last_token(self, end: int) -> int:
-        ranks, data, last = self.vocabulary.ranks, self.data, self.last
-        for start in range(max(0, end - self.vocabulary.longest), end):
-            token = ranks.get(data[start:end])
-            if token is not None and (start == 0 or last[start] != NONE) and self.vocabulary.fits(last[start], token):
-                return token
-        raise ValueError(f"no token of the vocabulary ends at byte {end}")
+    def _extend(self, until: int) -> None:
+        """Add the last tokens of the prefixes of up to UNTIL bytes; of the tokens that end at a byte, only one can fit."""
+        last, pairs = self.last, self.vocabulary.pairs
+        base, wanted = max(0, len(last) - self.vocabulary.longest), len(last)
+        for stop, (token, length) in self.vocabulary.finder.iter(self.data[base:until].decode("latin-1")):
+            end = base + stop + 1
+            if end == wanted and (end == length or pairs[(last[end - length] << 32) + token]):
+                last.append(token)
+                wanted += 1
+        if len(last) <= until:
+            raise ValueError(f"no token of the vocabulary ends at byte {len(last)}")
 
     def append(self, data: bytes) -> None:
         """Add bytes at the end; entries of the old prefixes stay as they are."""
         self.data += data
-        for end in range(len(self.last), len(self.data) + 1):
-            self.last.append(self._last_token(end))
+        self._extend(len(self.data))
 
     def replace(self, start: int, end: int, data: bytes) -> int:
         """Replace bytes START to END by DATA; returns how many table entries were computed.
@@ -123,7 +147,7 @@ class Prefixes:
             if same > self.vocabulary.longest:
                 self.last += old[at - shift:]
                 return at - start - 1
-            self.last.append(self._last_token(at))
+            self._extend(at)
             unchanged = at > start + len(data) and old[at - shift] == self.last[at]
             same = same + 1 if unchanged else 0
         return len(self.data) - start
@@ -158,7 +182,7 @@ def encode(documents: DataFrame, vocabulary: Broadcast, text: str = "text", into
     """
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        found = [np.array(vocabulary.value.encode(t.as_py() or ""), np.int32) for t in texts]
+        found = [vocabulary.value.encode(t.as_py() or "") for t in texts]
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32),
                                         np.concatenate([np.zeros(0, np.int32), *found]))
 
