@@ -186,13 +186,16 @@ def encode(documents: DataFrame, vocabulary: Broadcast, text: str = "text", into
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32),
                                         np.concatenate([np.zeros(0, np.int32), *found]))
 
-    return documents.withColumn(into, ids(F.col(text)))
+    # Spark copies a deterministic function into each function that uses its result, which would encode every text again.
+    return documents.withColumn(into, ids.asNondeterministic()(F.col(text)))
 
 
 def decode(documents: DataFrame, vocabulary: Broadcast, ids: str = "token_ids", into: str = "bytes") -> DataFrame:
     """DOCUMENTS with column INTO: the bytes that the token ids stand for (UTF-8 of the encoded text)."""
     @F.arrow_udf("binary")
     def data(lists: pa.Array) -> pa.Array:
-        return pa.array([vocabulary.value.decode(part.as_py() or []) for part in lists], pa.binary())
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        parts = np.split(lists.flatten().to_numpy(zero_copy_only=False), ends[:-1])
+        return pa.array([vocabulary.value.decode(part.tolist()) for part in parts[:len(lists)]], pa.binary())
 
     return documents.withColumn(into, data(F.col(ids)))
