@@ -1,7 +1,7 @@
 """Document fingerprints that survive edits (I-Match with randomised lexicons).
 
 A lexicon keeps the terms within a band of inverse document frequency: neither function
-words nor one-off strings.  A text's distinct lexicon terms are sorted and hashed once for
+words nor one-off strings.  A text's distinct lexicon terms are hashed as a set, once for
 each of several random subsets of the lexicon.  An edit changes only the hashes of the
 subsets that hold a changed term, so the share of equal hashes tells how alike two texts are.
 Subsets come in levels of falling density, to suit short and long texts.
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.text import freeing_shuffles
+from contrail.llm.text import free_name, staged
 
 SPACE = r"[\x20\x09-\x0D]+"
 LEVELS = (1, 4, 16, 64)  # at level d a subset holds one in SUBSETS * d terms
@@ -20,57 +20,62 @@ SUBSETS = 12
 
 
 def terms(text: Column) -> Column:
-    """Hashes of the distinct lower-cased words of a text, sorted; NULL and empty texts have none."""
+    """Hashes of the distinct lower-cased words of a text; NULL and empty texts have none."""
     words = F.split(F.lower(F.coalesce(text, F.lit(""))), SPACE)
     hashes = F.transform(words, lambda w: F.xxhash64(w))
-    return F.sort_array(F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
-def build_lexicon(documents: DataFrame, text: str = "text", min_share: float = 0.0005, max_share: float = 0.1,
-                  max_terms: int = 10_000) -> list[int]:
-    """Term hashes found in MIN_SHARE to MAX_SHARE of all documents: the MAX_TERMS most frequent of that band.
+def build_lexicon(documents: DataFrame, text: str = "text", min_share: float = 0.0005, max_share: float = 0.1) -> DataFrame:
+    """(term): hashes of all terms found in MIN_SHARE to MAX_SHARE of the documents.
 
-    Counts cover every document; only the bounded lexicon reaches the driver.
+    There are at most 1 / MIN_SHARE times as many as an average text has distinct terms,
+    however many documents there are.
     """
     rows = documents.count()
     counts = documents.select(F.explode(terms(F.col(text))).alias("term")).groupBy("term").count()
     band = F.col("count").between(max(2.0, min_share * rows), max(2.0, max_share * rows))
-    with freeing_shuffles(documents.sparkSession):
-        found = counts.where(band).orderBy(F.desc("count"), "term").limit(max_terms).collect()
-    return sorted(r["term"] for r in found)
+    return staged(counts.where(band).select("term"), "lexicon")
 
 
-def fingerprint(text: Column, lexicon: list[int]) -> Column:
-    """Subset hashes of a text joined by '.', level by level; a subset without a term is empty.
+def fingerprint(documents: DataFrame, lexicon: DataFrame, texts: dict[str, str]) -> DataFrame:
+    """DOCUMENTS with fingerprints in place of texts; TEXTS names the new column for each text column.
 
-    A text without any lexicon term is fingerprinted by all its terms.  Equal texts have
-    equal fingerprints; a NULL, empty or blank text has only empty subsets.
-    """
-    listed = F.expr(f"term -> term in ({','.join(f'{t}L' for t in lexicon)})") if lexicon else F.expr("term -> false")
-
-    def in_band(every: Column) -> Column:
-        return bound(F.call_function("filter", every, listed), lambda kept: F.when(F.size(kept) > 0, kept).otherwise(every))
-
-    def placed(kept: Column) -> Column:
-        return F.transform(kept, lambda t: F.struct(
-            F.pmod(F.xxhash64(t, F.lit(1)), F.lit(SUBSETS * LEVELS[-1])).alias("place"), t.alias("term")))
-
-    def hashed(held: Column) -> Column:
-        return F.when(F.size(held) > 0, F.substring(F.hex(F.xxhash64(held["term"])), -8, 8)).otherwise("")
-
-    def subset(within: Column, number: int) -> Column:
-        return F.filter(within, lambda p: p["place"] % SUBSETS == number)
+    A fingerprint has the subset hashes joined by '.', level by level; a subset without a term
+    is empty.  A text without any lexicon term is fingerprinted by all its terms.  Equal texts
+    have equal fingerprints; a NULL, empty or blank text has only empty subsets.
 
-    def level(every: Column, density: int) -> Column:
-        return F.filter(every, lambda p: p["place"] % (SUBSETS * density) < SUBSETS) if density > 1 else every
-
-    def subsets(within: Column) -> Column:
-        return F.array(*(bound(subset(within, number), hashed) for number in range(SUBSETS)))
-
-    def levels(every: Column) -> Column:
-        return F.array_join(F.flatten(F.array(*(bound(level(every, density), subsets) for density in LEVELS))), ".")
-
-    return bound(bound(bound(terms(text), in_band), placed), levels)
+    Terms are looked up in a broadcast lexicon, and rows that are already partitioned by one
+    of their other columns stay where they are.
+    """
+    others = [c for c in documents.columns if c not in texts]
+    row, which, every, term, listed, number, parts = (free_name(documents, f"_{name}") for name in (
+        "row", "which", "every", "term", "listed", "number", "parts"))
+    found = (documents.withColumn(row, F.monotonically_increasing_id())
+             .select(*others, row, F.posexplode(F.array(*(terms(F.col(c)) for c in texts))).alias(which, every))
+             .select(*others, row, which, F.explode_outer(every).alias(term))
+             .join(F.broadcast(lexicon.select(F.col("term").alias(term), F.lit(True).alias(listed))), term, "left"))
+    place = F.pmod(F.xxhash64(term, F.lit(1)), F.lit(SUBSETS * LEVELS[-1]))
+    # The terms of a text are distinct, so XOR gives equal codes for equal sets in any order.
+    codes = [F.bit_xor(F.when(F.col(term).isNotNull() & (place % (SUBSETS * d) < SUBSETS), F.xxhash64(term, F.lit(2)))).alias(f"_level_{d}") for d in LEVELS]
+    subset = F.when(F.col(term).isNotNull(), place % SUBSETS).alias(number)
+    subsets = found.groupBy(*others, row, which, listed, subset).agg(*codes)
+    rows = subsets.groupBy(*others, row).agg(F.collect_list(F.struct(
+        F.col(which).alias("which"), F.col(listed).alias("listed"), F.col(number).alias("number"),
+        F.array(*(f"_level_{d}" for d in LEVELS)).alias("codes"))).alias(parts))
+
+    def joined(held: Column) -> Column:
+        def code(level: int, subset: int) -> Column:
+            value = F.get(F.filter(held, lambda p: p["number"] == subset), F.lit(0))["codes"][level]
+            return F.coalesce(F.substring(F.hex(value), -8, 8), F.lit(""))
+        return F.array_join(F.array(*(code(level, subset) for level in range(len(LEVELS)) for subset in range(SUBSETS))), ".")
+
+    def printed(i: int) -> Column:
+        mine = F.filter(parts, lambda p: p["which"] == i)
+        return bound(bound(mine, lambda m: F.when(F.exists(m, lambda p: p["listed"].isNotNull()), F.filter(
+            m, lambda p: p["listed"].isNotNull())).otherwise(m)), joined)
+
+    return rows.select(*others, *(printed(i).alias(name) for i, name in enumerate(texts.values())))
 
 
 def bound(value: Column, use) -> Column:

@@ -112,12 +112,26 @@ def test_urls(spark):
 def test_fingerprints(spark):
     docs = table(spark, ODD + [passage(9, 300), passage(9, 300) + " more", passage(10, 300)])
     lexicon = fingerprints.build_lexicon(docs)
-    found = [r[0] for r in docs.orderBy(F.col("doc_id").asc_nulls_first()).select(fingerprints.fingerprint(F.col("text"), lexicon)).collect()]
+    found = [r[0] for r in fingerprints.fingerprint(docs.select("doc_id", "text"), lexicon, {"text": "print"}).orderBy(
+        F.col("doc_id").asc_nulls_first()).select("print").collect()]
     pairs = spark.createDataFrame([(found[9], found[9]), (found[9], found[10]), (found[9], found[11])], "a string, b string")
     same, near, far = (r[0] for r in pairs.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect())
     assert same == 1 and near > 0.8 > 0.3 > far and found[0] == found[1] == found[2]
 
 
+def test_fingerprints_use_every_term_of_the_band(spark):
+    common = " ".join(f"c{i}" for i in range(11_000))
+    texts = [common] * 3 + [f"c0 {' '.join(f'{x}{i}' for i in range(40))}" for x in "aabb"] + [""] * 70
+    docs = table(spark, texts)
+    lexicon = fingerprints.build_lexicon(docs)
+    assert lexicon.count() == 11_080
+    one, other = (r[0] for r in fingerprints.fingerprint(
+        docs.where("doc_id in (4, 6)"), lexicon, {"text": "print"}).select("print").collect())
+    assert one != other
+    both = fingerprints.fingerprint(docs.withColumn("again", F.col("text")), lexicon, {"text": "a", "again": "b"})
+    assert both.where("a = b").count() == both.count() == len(texts)
+
+
 @pytest.fixture(scope="module")
 def documents(spark, sf001):
     return spark.read.parquet(f"{sf001}/documents.parquet"), spark.read.parquet(f"{sf001}/labels.parquet")
@@ -143,4 +157,4 @@ def test_learned_operators_without_rows(spark):
     assert quality_rules.judge(docs, quality_rules.train(none, labels)).where("rule is null").count() == len(ODD)
     assert near_duplicates.group(none).count() == repeated_passages.remove(none).count() == 0
     assert mixing.mix(none, F.array("source"), lambda names: {}).documents.count() == 0
-    assert fingerprints.build_lexicon(none) == []
+    assert fingerprints.build_lexicon(none).count() == 0
