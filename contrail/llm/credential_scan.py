@@ -3,8 +3,9 @@
 Three kinds of span are strong enough to report alone: assignments to a secret-like
 name, access key identifiers and long hex strings.  Other parts - account
 identifiers, mixed-alphabet keys, endpoints - are common in harmless text.  They are
-reported only when complementary parts lie close together in one scope (a line): a key
-needs an identifier, an identifier needs a key or secret, an endpoint needs both.
+reported only when complementary parts lie in the same block of lines, which ends at a
+blank line: a key needs an identifier, an identifier needs a key or secret, an endpoint
+needs both.
 
 Parts are joined by interval within their document, sorted by position, so a text with
 many parts costs n log n and no document pair ever meets another.
@@ -13,7 +14,7 @@ many parts costs n log n and no document pair ever meets another.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable
 from itertools import accumulate
 from typing import NamedTuple
@@ -41,6 +42,7 @@ IDENTIFIER = re.compile(r"""\b(?:client_?id|account|user(?:name)?|login|access_?
                         r"""["']?[\w.@-]{3,}""", re.IGNORECASE | re.ASCII)
 KEY = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 ENDPOINT = re.compile(r"https?://[^\s\"'<>]+|(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?::\d{1,5})?(?![\w.])", re.ASCII)
+BLANK_LINE = re.compile(r"\n[^\S\n]*(?=\n)")
 
 STRONG = ("assign", "access", "hex")
 KINDS = STRONG + ("identifier", "key", "endpoint")
@@ -74,8 +76,8 @@ class Places:
         return before > 0 and self.ends[before - 1] > start
 
 
-def linked_spans(text: str, strong: list[Span], reach: int = 200) -> list[Span]:
-    """Weak parts that lie within REACH characters of complementary parts on the same line."""
+def linked_spans(text: str, strong: list[Span]) -> list[Span]:
+    """Weak parts with complementary parts in the same block of lines."""
     covered = Places((s.start, s.end) for s in strong)
 
     def found(pattern: re.Pattern) -> list[tuple[int, int]]:
@@ -88,12 +90,12 @@ def linked_spans(text: str, strong: list[Span], reach: int = 200) -> list[Span]:
     identifiers = Places([s[:2] for s in strong if s.kind == "access"] + weak["identifier"])
     secrets = Places([s[:2] for s in strong if s.kind != "access"] + weak["key"])
     needs = {"identifier": (secrets,), "key": (identifiers,), "endpoint": (identifiers, secrets)}
+    edges = [0, *(m.end() for m in BLANK_LINE.finditer(text)), len(text)]
     out = []
     for kind, spans in weak.items():
         for start, end in spans:
-            low = max(start - reach, text.rfind("\n", max(0, start - reach), start) + 1)
-            high = text.find("\n", end, end + reach)
-            if all(parts.meet(low, high if high >= 0 else end + reach) for parts in needs[kind]):
+            block = bisect_right(edges, start)
+            if all(parts.meet(edges[block - 1], edges[block]) for parts in needs[kind]):
                 out.append(Span(start, end, kind))
     return out
 

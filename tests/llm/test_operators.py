@@ -66,11 +66,15 @@ def test_credentials(spark):
     # All credentials are made up for this test.
     key = "aB3dE5gH7jK9mN1pQ3sT5vX7"
     texts = ["password = hunter22x and token: short", f"AKIA{'Q' * 16} {'0af' * 12}", f"account=shop {key} https://db.example/x",
-             f"just {key} alone", "account=shop\n" + key, None, ""]
+             f"just {key} alone", "account=shop\n \n" + key, None, "",
+             f"[default]\naws_access_key_id = AKIA{'Q' * 16}\nregion = north{' ' * 300}\naws_secret_access_key = {key * 2}\n",
+             "account=shop\n" + key]
     kinds = [[s["kind"] for s in r["spans"]] for r in credential_scan.scan(table(spark, texts)).orderBy(F.col("doc_id")).collect()]
-    assert kinds == [["assign"], ["access", "hex"], ["identifier", "key", "endpoint"], [], [], [], []]
+    assert kinds == [["assign"], ["access", "hex"], ["identifier", "key", "endpoint"], [], [], [], [],
+                     ["access", "key"], ["identifier", "key"]]
     masked = [r["text"] for r in credential_scan.redact(table(spark, texts)).orderBy("doc_id").collect()]
-    assert masked[0] == "[removed] and token: short" and masked[3:] == texts[3:]
+    assert masked[0] == "[removed] and token: short" and masked[3:7] == texts[3:7]
+    assert key not in masked[7] + masked[8]
 
 
 def test_byte_pairs_round_trip_and_edits(spark):
