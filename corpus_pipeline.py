@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm import bpe, credential_scan, jobs, mixing, near_duplicates, toxicity
@@ -17,8 +17,10 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return near_duplicates.group(docs).where("keep").select(*docs.columns)
+    """Keep one document of each group of near duplicates, also where whole rows are repeated; blank texts all stay."""
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    kept = near_duplicates.group(docs).where("keep").withColumn("_copy", F.row_number().over(same))
+    return kept.where("_copy = 1 or n_shingles = 0").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

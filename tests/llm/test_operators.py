@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from contrail.llm import (bpe, credential_scan, fingerprints, language, mixing, near_duplicates, quality_rules,
                           repeated_passages, toxicity, url_filter)
 from contrail.llm.words import words_of
@@ -62,6 +63,14 @@ def test_near_duplicates(spark):
     assert sum(r["keep"] for r in got) == len(set(root))
 
 
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, passage(11, 40))] * 3 + [(None, passage(12, 40))] * 3 + [(2, ""), (2, ""), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == sorted(
+        [(1, rows[0][1]), (0, rows[3][1]), (2, ""), (2, ""), (0, ""), (0, "")])
+
+
 def test_credentials(spark):
     # All credentials are made up for this test.
     key = "aB3dE5gH7jK9mN1pQ3sT5vX7"
