@@ -64,6 +64,21 @@ def band_starts(similarity: Similarity) -> np.ndarray:
     return np.array(starts)
 
 
+@lru_cache
+def spare_segments(smallest: int, apart: int) -> int:
+    """Segments beyond APART + 1, so many that a set of SMALLEST shingles seldom uses fewer than APART + 1."""
+    spare = 3 + apart // 16
+    while spare < smallest:
+        segments = apart + 1 + spare
+        load = smallest / segments
+        empty = segments * np.exp(-load)
+        spread = np.sqrt(empty * (1 - (1 + load) * np.exp(-load)))
+        if segments - empty - 2 * spread > apart:
+            break
+        spare += 1 + spare // 16
+    return spare
+
+
 def segment_keys(found: np.ndarray, similarity: Similarity) -> np.ndarray:
     """Join keys of a set: its sketch segments, for its own band and the one below if partners can lie there."""
     starts, n = band_starts(similarity), len(found)
@@ -74,7 +89,8 @@ def segment_keys(found: np.ndarray, similarity: Similarity) -> np.ndarray:
         apart = (int(starts[band + 1]) - 1) * (similarity.parts - similarity.least) // similarity.least
         if not apart:
             continue  # sets this small are linked only if they are equal
-        spare = 3 + apart // 16  # empty segments are no meeting place, so there must be others
+        # Empty segments are no meeting place, so there must be others.
+        spare = spare_segments(int(starts[band]), apart)
         segments = apart + 1 + spare
         code = mixed(found + np.uint64(band))
         segment = (code % np.uint64(segments)).astype(np.int64)

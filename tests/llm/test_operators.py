@@ -63,6 +63,13 @@ def test_near_duplicates(spark):
     assert sum(r["keep"] for r in got) == len(set(root))
 
 
+def test_unlike_sets_seldom_share_a_key():
+    random, similarity = np.random.default_rng(13), near_duplicates.Similarity(4, 5)
+    for size in near_duplicates.band_starts(similarity)[5:12].tolist():
+        keys = [near_duplicates.segment_keys(random.integers(0, 1 << 63, size).astype(np.uint64), similarity) for _ in range(200)]
+        assert np.unique(np.concatenate(keys), return_counts=True)[1].max() < 20
+
+
 def test_one_of_repeated_rows_stays(spark):
     rows = [(1, passage(11, 40))] * 3 + [(None, passage(12, 40))] * 3 + [(2, ""), (2, ""), (None, None), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
