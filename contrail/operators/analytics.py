@@ -194,6 +194,42 @@ def delay_ranking(df: DataFrame, keys: list[str], measure: str = "ArrDelay", k:
     return g.withColumn("delay_rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def place_delay_ranking(df: DataFrame) -> DataFrame:
+    """Operating carriers, origin states and origin cities, each ranked by rounded mean delay (NULL last, ties by name).
+
+    Arrival delay counts for carriers and cities, departure delay for states.  One pass
+    serves all three rankings; the ranks are given to one row per carrier or place.
+    """
+    none = F.lit(None).cast("string")
+    groups = F.array(*(F.struct(F.lit(g).alias("grouping"), name.alias("name"), state.alias("state_name"), delay.alias("delay"))
+                       for g, name, state, delay in [
+                           ("operating_airline", C("Operating_Airline"), none, C("ArrDelay")),
+                           ("origin_state", C("OriginState"), none, C("DepDelay")),
+                           ("origin_city", C("OriginCityName"), C("OriginStateName"), C("ArrDelay"))]))
+    means = df.select(F.inline(groups)).groupBy("grouping", "name", "state_name").agg(
+        F.count(F.lit(1)).alias("flights"), _mean("delay").alias("avg_delay"))
+    order = Window.partitionBy("grouping").orderBy(
+        C("avg_delay").desc_nulls_last(), C("name").asc_nulls_last(), C("state_name").asc_nulls_last())
+    return means.withColumn("delay_rank", F.row_number().over(order))
+
+
+def route_delay_trend(df: DataFrame) -> DataFrame:
+    """On-time rate per route and month with its change from the calendar month before.
+
+    The change is NULL where that month has no flights or no rate: an older month never stands in.
+    """
+    arrived = fx.is_completed() & C("ArrDelay").isNotNull()
+    rate = ratio_round(count_when(arrived & (C("ArrDelay") <= 15)), count_when(arrived), 4)
+    months = df.groupBy("Origin", "Dest", "Year", "Month").agg(F.count(F.lit(1)).alias("flights"), rate.alias("on_time_rate"))
+    number = C("Year") * 12 + C("Month")
+    before = F.lag(F.struct(number.alias("number"), "on_time_rate")).over(
+        Window.partitionBy("Origin", "Dest").orderBy(number))
+    change = scaled_int(C("on_time_rate"), 4) - scaled_int(C("before.on_time_rate"), 4)
+    return (months.withColumn("before", before)
+            .withColumn("rate_change", F.when(C("before.number") == number - 1, change / F.lit(1e4)))
+            .select(*months.columns, "rate_change", (C("rate_change") < 0).alias("worsening")))
+
+
 def origin_delay_ranking(df: DataFrame) -> DataFrame:
     """Origins ranked by rounded mean departure delay (NULL last, ties by code)."""
     g = df.groupBy("Origin").agg(F.count(F.lit(1)).alias("flights"), _mean("DepDelay").alias("avg_dep_delay"))

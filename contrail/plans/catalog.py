@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from contrail.plans import flight_reports, ingest_jobs, model_jobs, star_reports
+from contrail.plans import fleet_reports, flight_reports, ingest_jobs, model_jobs, star_reports
 
-JOB_MODULES = [star_reports, flight_reports, model_jobs, ingest_jobs]
+JOB_MODULES = [star_reports, flight_reports, fleet_reports, model_jobs, ingest_jobs]
 
 
 def job(name: str) -> Callable:

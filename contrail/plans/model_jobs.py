@@ -12,6 +12,8 @@ from pyspark.ml.feature import Imputer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from contrail.functions.features import flight_key
+from contrail.operators import connections, monitoring, one_hot
 from contrail.operators import models as md
 from contrail.operators import scoring as sc
 from contrail.operators import star
@@ -104,6 +106,26 @@ def feature_vectors(spark, base_dir):
     return out.select(*tr.ML_KEY, "DatasetSplit", "label", "features")
 
 
+def one_hot_encode_categories(spark, base_dir):
+    """One-hot places of the model's four categorical inputs for every labelled flight, fitted on Train rows."""
+    flights, inputs = _flights(spark, base_dir), monitoring.model_categories()
+    places = one_hot.fit(tr.train_rows(flights), inputs)
+    return tr.labelled(flights).select(
+        flight_key().alias("FlightKey"), "ArrDel15", F.lit(places.size).alias("vector_size"),
+        one_hot.active_places(places, inputs).alias("active_places"))
+
+
+# -------------------------------------------------------------- monitoring
+def model_input_drift(spark, base_dir):
+    """How far the model's inputs and label have moved since training, per later year."""
+    return monitoring.input_drift(_flights(spark, base_dir))
+
+
+def delay_alert_thresholds(spark, base_dir):
+    """Caught delays and false alarms of the production model at each alert threshold."""
+    return monitoring.alert_thresholds(score_flights(spark, base_dir))
+
+
 # ------------------------------------------------------------------ models
 def model_dir(spark: SparkSession, base_dir: str) -> str:
     """Where the model for the flights as they are now is saved; other data means another folder."""
@@ -282,6 +304,11 @@ def recommend_network_airlines(spark, base_dir):
     return sc.recommend_network_airlines(_requests(spark, base_dir), _flights(spark, base_dir))
 
 
+def recommend_connections(spark, base_dir):
+    """Up to three connecting airports for each request whose route was never flown."""
+    return connections.recommend_connections(_requests(spark, base_dir), _flights(spark, base_dir))
+
+
 def request_features(spark, base_dir):
     """Model inputs assembled for each request."""
     return sc.request_features(_requests(spark, base_dir), _flights(spark, base_dir))

@@ -114,9 +114,17 @@ def reporting_views(spark: SparkSession, flights: DataFrame) -> dict[str, DataFr
     }
 
 
-def publish_views(spark: SparkSession, flights: DataFrame) -> DataFrame:
-    """Register the ten reporting views by name and report each one's row count queried by name."""
-    for name, df in reporting_views(spark, flights).items():
-        df.createOrReplaceTempView(name)
-    rows = [(name, spark.sql(f"SELECT COUNT(*) FROM {name}").first()[0]) for name in VIEW_NAMES]
+def publish_views(spark: SparkSession, flights: DataFrame, out_dir: str) -> DataFrame:
+    """Store the ten reports in OUT_DIR and register a catalog view over each; one row count per view.
+
+    The views belong to the catalog, not to this session: others can query them by name, and
+    they read the stored reports instead of computing them from the flights each time.
+    A view is replaced only once its new report is complete.
+    """
+    for name, report in reporting_views(spark, flights).items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        report.write.parquet(path)
+        spark.catalog.dropTempView(name)  # a temporary view would hide the lasting one
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    rows = [(name, spark.table(name).count()) for name in VIEW_NAMES]
     return spark.createDataFrame(rows, "view_name string, row_count bigint")
