@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import (bpe, credential_scan, language, mixing, near_duplicates, quality_rules, repeated_passages,
-                          toxicity)
+from contrail.llm import (bpe, credential_scan, language, lexical_search, mixing, near_duplicates, pieces, quality_rules,
+                          repeated_passages, toxicity)
 from contrail.llm.text import fold_of
 from contrail.sources.tables import read_table
 
@@ -112,3 +112,22 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
     return near_duplicates.group(documents, similarity=near_duplicates.Similarity(9, 10), shingle=3).select(
         "doc_id", "n_shingles", F.col("component").alias("component_id"))
+
+
+def piece_model_path() -> str:
+    """Model file of the piece vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Piece counts of every document with digests of its ids and of the text they decode to."""
+    documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    encoded = pieces.encode(documents, pieces.read_model(piece_model_path()), decoded="decoded")
+    return encoded.select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("piece_ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that are most like each benchmark item, to find benchmark text in the corpus."""
+    return lexical_search.search(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))

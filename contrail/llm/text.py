@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.sources.tables import new_output_dir
 
@@ -62,3 +64,29 @@ def free_name(df: DataFrame, wanted: str) -> str:
     """WANTED, or WANTED with underscores added until no column of DF has that name."""
     taken = {c.lower() for c in df.columns}
     return next(n for i in itertools.count() if (n := wanted + "_" * i).lower() not in taken)
+
+
+def add_columns(documents: DataFrame, text: str, added: str, compute: Callable[[list[str | None]], list[pa.Array]],
+                rows: int = 500) -> DataFrame:
+    """DOCUMENTS with the columns ADDED (a schema string) that COMPUTE makes from column TEXT.
+
+    COMPUTE gets the texts of at most ROWS rows at a time and returns one Arrow array per
+    column, so a task holds the results of few texts at once.  Other columns and repeated
+    rows stay; columns already named like an added one, in any letter case, are replaced.
+    """
+    new = T._parse_datatype_string(added)
+    replaced = {name.lower() for name in new.names}
+    kept = [i for i, name in enumerate(documents.columns) if name.lower() not in replaced]
+    place = documents.columns.index(text)
+
+    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
+                columns = [*(part.column(i) for i in kept), *compute(part.column(place).to_pylist())]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    schema = T.StructType([*(documents.schema[i] for i in kept), *new])
+    names = schema.names
+    plain = documents.toDF(*(f"c{i}" for i in range(len(documents.columns))))  # names with dots are not found otherwise
+    return plain.mapInArrow(computed, schema)
