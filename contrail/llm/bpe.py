@@ -20,6 +20,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.text import add_columns
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_PIECES, MAX_PAIRS = 400_000, 500_000  # remembered results per Python process
 SHORT = 64  # bytes of a piece of which results are remembered
@@ -175,19 +177,21 @@ def share(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast:
     return spark.sparkContext.broadcast(vocabulary)
 
 
-def encode(documents: DataFrame, vocabulary: Broadcast, text: str = "text", into: str = "token_ids") -> DataFrame:
+def encode(documents: DataFrame, vocabulary: Broadcast, text: str = "text", into: str = "token_ids",
+           decoded: str | None = None) -> DataFrame:
     """DOCUMENTS with column INTO: the token ids of each whole text; NULL and empty texts have none.
 
-    Rows, repeated ones too, and other columns stay; a column already named INTO is replaced.
+    DECODED names a further column for the bytes that the ids stand for, made by the same
+    Python process.  Rows, repeated ones too, and other columns stay; columns already named
+    like an added one are replaced.
     """
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        found = [vocabulary.value.encode(t.as_py() or "") for t in texts]
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32),
-                                        np.concatenate([np.zeros(0, np.int32), *found]))
-
-    # Spark copies a deterministic function into each function that uses its result, which would encode every text again.
-    return documents.withColumn(into, ids.asNondeterministic()(F.col(text)))
+    def compute(texts: list[str | None]) -> list[pa.Array]:
+        found = [vocabulary.value.encode(t or "") for t in texts]
+        ids = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32),
+                                       np.concatenate([np.zeros(0, np.int32), *found]))
+        return [ids, pa.array([vocabulary.value.decode(f.tolist()) for f in found], pa.binary())] if decoded else [ids]
+
+    return add_columns(documents, text, f"`{into}` array<int>" + (f", `{decoded}` binary" if decoded else ""), compute)
 
 
 def decode(documents: DataFrame, vocabulary: Broadcast, ids: str = "token_ids", into: str = "bytes") -> DataFrame:

@@ -92,8 +92,8 @@ def vocabulary_path() -> str:
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token counts of every document with digests of its ids and of the bytes they decode to."""
     shared = bpe.share(spark, bpe.read_vocabulary(vocabulary_path()))
-    encoded = bpe.encode(read_table(spark, base_dir, "documents").select("doc_id", "text"), shared)
-    return bpe.decode(encoded, shared).select(
+    encoded = bpe.encode(read_table(spark, base_dir, "documents").select("doc_id", "text"), shared, decoded="bytes")
+    return encoded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
 
