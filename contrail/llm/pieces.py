@@ -8,10 +8,13 @@ corpus and kept in a table; a text's ids are those of its words, put together by
 
 from __future__ import annotations
 
+import array
 import heapq
+import itertools
+import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,8 @@ MARK = "▁"
 CONTROLS = "\x00-\x0C\x0E-\x1F"  # no piece holds one of these (all but CR), so they are words by themselves
 _words = re.compile(f"{MARK}*[^{MARK}{CONTROLS}]+|{MARK}+|[{CONTROLS}]")
 TABLE = 200_000  # most words in the table
+RARE = 200_000  # most other words that a task remembers
+SHORT = 64  # characters of a word that is remembered
 
 
 def marked_words(text: str | None) -> list[str]:
@@ -49,11 +54,36 @@ class Pieces:
             raise ValueError("a piece of this model crosses the border of a word")
         self.normal, self.end = normal, proto.trainer_spec.eos_id
         self.bytes = [i for i, p in enumerate(proto.pieces) if p.type == kinds.BYTE]
-        self.surface = {i: piece.replace(MARK, " ").encode() for piece, (_, i) in normal.items()}
-        self.surface |= {i: bytes([value]) for value, i in enumerate(self.bytes)}
+        self.surface = [p.piece.replace(MARK, " ").encode() if p.type == kinds.NORMAL else b"" for p in proto.pieces]
+        for value, i in enumerate(self.bytes):
+            self.surface[i] = bytes([value])
+        self.cost = {piece: -score for piece, (score, _) in normal.items()}
+
+    def _ids(self, parts: Iterable[str]) -> list[int]:
+        """Ids of pieces; a character that is none is given by its bytes."""
+        ids = []
+        for part in parts:
+            ids += [self.normal[part][1]] if part in self.normal else [self.bytes[b] for b in part.encode()]
+        return ids
 
     def segment(self, word: str) -> list[int]:
         """Ids of a marked word: the neighbours that make the best piece are joined first, the left ones of equals."""
+        if len(word) > SHORT:
+            return self._segment_long(word)
+        parts, cost = list(word), self.cost.get
+        joins = [cost(left + right, math.inf) for left, right in itertools.pairwise(parts)]
+        while joins and (best := min(joins)) < math.inf:
+            i = joins.index(best)
+            parts[i] += parts.pop(i + 1)
+            del joins[i]
+            if i:
+                joins[i - 1] = cost(parts[i - 1] + parts[i], math.inf)
+            if i < len(joins):
+                joins[i] = cost(parts[i] + parts[i + 1], math.inf)
+        return self._ids(parts)
+
+    def _segment_long(self, word: str) -> list[int]:
+        """Like SEGMENT, with the possible joins in a heap instead of a list that is searched for each join."""
         parts: list[str | None] = list(word)
         following, former = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         joins: list[tuple[float, int, int, str]] = []
@@ -74,14 +104,32 @@ class Pieces:
                 former[following[left]] = left
             offer(former[left], left)
             offer(left, following[left])
-        ids = []
-        for part in filter(None, parts):
-            ids += [self.normal[part][1]] if part in self.normal else [self.bytes[b] for b in part.encode()]
-        return ids
+        return self._ids(filter(None, parts))
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded to IDS, with markers as spaces and without the added first space."""
-        return b"".join(self.surface.get(i, b"") for i in ids).decode("utf-8", "replace")[1:]
+        return b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")[1:]
+
+
+class WordIds(dict):
+    """Ids of words as bytes: those of the table, and up to RARE others since they were last forgotten."""
+
+    def __init__(self, pieces: Pieces, table: dict[str, bytes]):
+        super().__init__(table)
+        self.pieces, self.table = pieces, table
+
+    def __missing__(self, word: str) -> bytes:
+        ids = as_bytes(self.pieces.segment(word))
+        if len(word) <= SHORT:
+            if len(self) >= len(self.table) + RARE:
+                self.clear()
+                self.update(self.table)
+            self[word] = ids
+        return ids
+
+
+def as_bytes(ids: list[int]) -> bytes:
+    return array.array("i", ids).tobytes()
 
 
 def read_model(path: str) -> Pieces:
@@ -97,13 +145,15 @@ def word_table(documents: DataFrame, pieces: Broadcast, text: str = "text", most
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = Counter(word for value in batch.column(0).to_pylist() for word in marked_words(value))
+            counts: Counter[str] = Counter()
+            for value in batch.column(0).to_pylist():
+                counts.update(marked_words(value))
             yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
                                              ["word", "n"])
 
     @F.arrow_udf("binary")
     def ids(words: pa.Array) -> pa.Array:
-        return pa.array([np.array(pieces.value.segment(word), np.int32).tobytes() for word in words.to_pylist()], pa.binary())
+        return pa.array([as_bytes(pieces.value.segment(word)) for word in words.to_pylist()], pa.binary())
 
     counts = documents.select(text).mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = counts.checkpoint()
@@ -116,24 +166,23 @@ def encode(documents: DataFrame, pieces: Pieces, text: str = "text", into: str =
            most: int = TABLE) -> DataFrame:
     """DOCUMENTS with column INTO: the piece ids of each whole text and an end id; NULL and empty texts have only that.
 
-    Words outside the table of common ones are rare; they are encoded where they occur, once
-    for each few hundred texts.  DECODED names a further column for the text that the ids
+    Words outside the table of common ones are rare; they are encoded where they occur, and a
+    task remembers them for a while.  DECODED names a further column for the text that the ids
     stand for.  Rows, repeated ones too, and other columns stay.
     """
     context = documents.sparkSession.sparkContext
     shared = context.broadcast(pieces)
     common = context.broadcast(word_table(documents, shared, text, most))
 
+    end = as_bytes([pieces.end])
+    held: list[WordIds] = []  # made by each task when it starts
+
     def compute(texts: list[str | None]) -> list[pa.Array]:
-        known, model, rare, found = common.value, shared.value, {}, []
-        end = np.array([model.end], np.int32).tobytes()
-        for value in texts:
-            words = marked_words(value)
-            for word in words:
-                if word not in known and word not in rare:
-                    rare[word] = np.array(model.segment(word), np.int32).tobytes()
-            found.append(np.frombuffer(b"".join([*(known.get(word) or rare[word] for word in words), end]), np.int32))
+        if not held:
+            held.append(WordIds(shared.value, common.value))
+        ids_of = held[0].__getitem__
+        found = [np.frombuffer(b"".join(map(ids_of, marked_words(value))) + end, np.int32) for value in texts]
         lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate(found))
-        return [lists, pa.array([model.decode(ids.tolist()) for ids in found], pa.string())] if decoded else [lists]
+        return [lists, pa.array([shared.value.decode(ids.tolist()) for ids in found], pa.string())] if decoded else [lists]
 
     return add_columns(documents, text, f"`{into}` array<int>" + (f", `{decoded}` string" if decoded else ""), compute)
