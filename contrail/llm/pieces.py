@@ -29,7 +29,7 @@ MARK = "▁"
 CONTROLS = "\x00-\x0C\x0E-\x1F"  # no piece holds one of these (all but CR), so they are words by themselves
 _words = re.compile(f"{MARK}*[^{MARK}{CONTROLS}]+|{MARK}+|[{CONTROLS}]")
 TABLE = 200_000  # most words in the table
-RARE = 200_000  # most other words that a task remembers
+RARE = 400_000  # most other words that a task remembers
 SHORT = 64  # characters of a word that is remembered
 
 
@@ -58,12 +58,14 @@ class Pieces:
         for value, i in enumerate(self.bytes):
             self.surface[i] = bytes([value])
         self.cost = {piece: -score for piece, (score, _) in normal.items()}
+        self.ids = {piece: i for piece, (_, i) in normal.items()}
 
     def _ids(self, parts: Iterable[str]) -> list[int]:
         """Ids of pieces; a character that is none is given by its bytes."""
-        ids = []
-        for part in parts:
-            ids += [self.normal[part][1]] if part in self.normal else [self.bytes[b] for b in part.encode()]
+        parts = list(parts)
+        ids = list(map(self.ids.get, parts))
+        if None in ids:
+            ids = [i for part, found in zip(parts, ids) for i in ([self.bytes[b] for b in part.encode()] if found is None else [found])]
         return ids
 
     def segment(self, word: str) -> list[int]:
