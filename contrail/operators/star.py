@@ -14,7 +14,7 @@ Design notes for scale:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import features as fx
@@ -56,8 +56,8 @@ def gold_base(flights: DataFrame) -> DataFrame:
     return df.withColumns(fx.key_columns())
 
 
-def fact_flights(base: DataFrame) -> DataFrame:
-    """55-column fact: seven dimension keys, partition columns and per-flight measures."""
+def fact_flights(base: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """55-column fact: seven dimension keys, partition columns and per-flight measures; EXTRA columns may follow."""
     return base.select(
         "FlightKey", "DateKey", "MarketingAirlineKey", "OperatingAirlineKey",
         "OriginAirportKey", "DestAirportKey", "RouteKey", "Year", "Month", "FlightDate",
@@ -71,7 +71,7 @@ def fact_flights(base: DataFrame) -> DataFrame:
         "DistanceCategory", "FlightDurationCategory", "FlightTimeCompleteFlag",
         "TotalFlightTimeMinutes", "AverageFlightSpeedMph", "CarrierDelay", "WeatherDelay",
         "NASDelay", "SecurityDelay", "LateAircraftDelay", "PrimaryDelayCause",
-        "TotalRecordedCauseDelay", "DelayCauseFlag", "CodeshareFlag", "IntraStateRouteFlag",
+        "TotalRecordedCauseDelay", "DelayCauseFlag", "CodeshareFlag", "IntraStateRouteFlag", *extra,
     )
 
 
@@ -452,27 +452,26 @@ def reliability_mart(flights: DataFrame, airlines: DataFrame | None = None, airp
 
 def flights_enriched(fact: DataFrame, airlines: DataFrame, airports: DataFrame,
                      routes: DataFrame) -> DataFrame:
-    """Every fact row with its airline, origin, destination and route attributes.
+    """Every fact row with all attributes and metrics of its airline, origin, destination and route.
 
-    The dimensions are counted before they are broadcast (see ``attach``); the
-    airport dimension is joined twice, once per role.
+    FACT carries the row's StatePair besides its own columns: a route that is filed under
+    two state pairs has a dimension row, and metrics, for each of them.  The airport
+    dimension plays both roles.  Dimensions are stored once, so Spark knows their size.
     """
-    airlines = materialize(airlines)
-    airports = materialize(airports)
-    airline_dim = airlines.select(C("AirlineKey").alias("MarketingAirlineKey"), "AirlineCode",
-                                  "AirlineName", "AirlineLabel",
-                                  C("ReliabilityScore").alias("AirlineReliabilityScore"))
+    def metrics(dimension: DataFrame, prefix: str, but: list[str]) -> list[Column]:
+        return [C(c).alias(f"{prefix}{c}") for c in dimension.columns if c not in but]
 
-    def airport_side(prefix: str) -> DataFrame:
-        return airports.select(
-            C("AirportKey").alias(f"{prefix}AirportKey"), C("AirportCode").alias(f"{prefix}AirportCode"),
-            C("CityName").alias(f"{prefix}City"), C("StateName").alias(f"{prefix}State"),
-            C("StateCode").alias(f"{prefix}StateCode"), C("Region").alias(f"{prefix}Region"))
-
-    route_dim = (routes.groupBy("RouteKey")
-                 .agg(F.min("Route").alias("Route"),
-                      F.min("ReliabilityScore").alias("RouteReliabilityScore")))
-    out = attach(fact, airline_dim, "MarketingAirlineKey", "left", stored=True)
-    out = attach(out, airport_side("Origin"), "OriginAirportKey", "left", stored=True)
-    out = attach(out, airport_side("Dest"), "DestAirportKey", "left", stored=True)
-    return attach(out, route_dim, "RouteKey", "left")
+    places = {"AirportCode": "AirportCode", "CityName": "City", "StateName": "State", "StateCode": "StateCode", "Region": "Region"}
+    names = ["AirlineCode", "AirlineName", "AirlineLabel"]
+    ends = ["RouteKey", "Route", "Origin", "Dest", "StatePair"]
+    airports = materialize(airports)
+    out = attach(fact, airlines.select(C("AirlineKey").alias("MarketingAirlineKey"), *names,
+                                       *metrics(airlines, "Airline", ["AirlineKey", *names])), "MarketingAirlineKey")
+    for role in ["Origin", "Dest"]:
+        side = airports.select(C("AirportKey").alias(f"{role}AirportKey"),
+                               *[C(c).alias(f"{role}{name}") for c, name in places.items()],
+                               *metrics(airports, role, ["AirportKey", *places]))
+        out = attach(out, side, f"{role}AirportKey", stored=True)
+    route = routes.select("RouteKey", "StatePair", "Route", C("Origin").alias("RouteOrigin"), C("Dest").alias("RouteDestination"),
+                          *metrics(routes, "Route", ends))
+    return attach(out, route, ["RouteKey", "StatePair"])

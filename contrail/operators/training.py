@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import features as fx
@@ -109,11 +109,31 @@ def history_scores(flights: DataFrame, train_end: str = TRAIN_END) -> DataFrame:
     """Reliability score per airline, route (arrival), origin (departure) and destination
     (100 x arrival on-time rate) from Train-period flights only."""
     h = entity_history(flights, train_end).where(C("Month").isNull())
+    return h.select(C("kind").alias("entity_type"), "entity", C("n").alias("flights"), entity_score().alias("score"))
+
+
+def entity_score() -> Column:
+    """Score of an ``entity_history`` row: departures count for origins, the arrival rate for destinations, else arrivals."""
     arr = reliability_score(C("arr_on"), C("arr_den"), C("cancelled"), C("diverted"), C("n"))
     dep = reliability_score(C("dep_on"), C("dep_den"), C("cancelled"), C("diverted"), C("n"))
     dest = F.coalesce(ratio_round(C("arr_on").cast("decimal(38,0)") * 100, C("arr_den"), 2), F.lit(0.0))
-    score = F.when(C("kind") == "origin", dep).when(C("kind") == "dest", dest).otherwise(arr)
-    return h.select(C("kind").alias("entity_type"), "entity", C("n").alias("flights"), score.alias("score"))
+    return F.when(C("kind") == "origin", dep).when(C("kind") == "dest", dest).otherwise(arr)
+
+
+def scoring_lookups(flights: DataFrame, train_end: str = TRAIN_END) -> DataFrame:
+    """All that request scoring looks up per airline, origin, destination and route, from one pass over the history.
+
+    Month NULL is the whole training period; monthly rows give the delay rates of a
+    calendar month and exist for airlines and airports.  Routes also have mean distance and
+    scheduled minutes.  ``delay_rate`` is the share of labelled flights that came 15 or more
+    minutes late, NULL if there are none.
+    """
+    route = C("kind") == "route"
+    return entity_history(standardized_codes(flights), train_end).select(
+        C("kind").alias("lookup"), C("entity").alias("code"), "Month", entity_score().alias("reliability_score"),
+        C("n").alias("flight_count"), F.try_divide("del15_sum", "del15_n").alias("delay_rate"),
+        F.when(route, F.try_divide("dist_sum", "dist_n")).alias("avg_distance"),
+        F.when(route, F.try_divide("elapsed_sum", "elapsed_n")).alias("avg_elapsed_minutes"))
 
 
 HISTORY_COLUMNS = [

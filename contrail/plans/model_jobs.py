@@ -1,7 +1,7 @@
 """Training-data, model and request-scoring jobs over a folder of flight tables.
 
 The production delay model is trained on Train-period rows only and saved under
-the shared folder (``models/delay-<input id>``) with every feature stage, so the
+the shared folder (``models/delay-<input id>``, found by later sessions) with every feature stage, so the
 scoring jobs reload exactly what training produced.
 """
 
@@ -19,7 +19,7 @@ from contrail.operators import scoring as sc
 from contrail.operators import star
 from contrail.operators import training as tr
 from contrail.operators.joins import attach
-from contrail.sources.tables import new_output_dir, path_exists, read_flights, read_table, shared_dir, table_version
+from contrail.sources.tables import lasting_dir, new_output_dir, path_exists, read_flights, read_table, table_version
 
 C = F.col
 
@@ -128,8 +128,8 @@ def delay_alert_thresholds(spark, base_dir):
 
 # ------------------------------------------------------------------ models
 def model_dir(spark: SparkSession, base_dir: str) -> str:
-    """Where the model for the flights as they are now is saved; other data means another folder."""
-    return f"{shared_dir(spark).rstrip('/')}/models/delay-{table_version(_flights(spark, base_dir))}"
+    """Where the model for the flights as they are now is saved, for later sessions too; other data means another folder."""
+    return f"{lasting_dir(spark)}/models/delay-{table_version(_flights(spark, base_dir))}"
 
 
 def fit_delay_model(spark: SparkSession, base_dir: str) -> PipelineModel:
@@ -138,13 +138,15 @@ def fit_delay_model(spark: SparkSession, base_dir: str) -> PipelineModel:
     model = md.train_pipeline(frame.where(C("DatasetSplit") == "Train"))
     path = model_dir(spark, base_dir)
     model.write().overwrite().save(path)
+    spark.range(1).write.mode("overwrite").parquet(f"{path}-complete")
     return PipelineModel.load(path)
 
 
 def delay_model(spark: SparkSession, base_dir: str) -> PipelineModel:
     """The saved production model for this input, trained on first use."""
     path = model_dir(spark, base_dir)
-    return PipelineModel.load(path) if path_exists(spark, f"{path}/metadata/_SUCCESS") else fit_delay_model(spark, base_dir)
+    # The marker is written last: an interrupted save leaves a model without some of its stages.
+    return PipelineModel.load(path) if path_exists(spark, f"{path}-complete/_SUCCESS") else fit_delay_model(spark, base_dir)
 
 
 def train_delay_model(spark, base_dir):
@@ -315,22 +317,8 @@ def request_features(spark, base_dir):
 
 
 def scoring_lookups(spark, base_dir):
-    """Airline, airport and route lookups with Train-period scores, counts and rates."""
-    flights = _flights(spark, base_dir)
-    lk = tr.history_lookups(tr.standardized_codes(flights))
-    airline = lk["airline"].select(F.lit("airline").alias("lookup"), C("Marketing_Airline_Network").alias("code"),
-                                   C("AirlineReliabilityScore").alias("reliability_score"),
-                                   C("AirlineFlightCount").alias("flight_count"))
-    origin = lk["origin"].select(F.lit("origin").alias("lookup"), C("Origin").alias("code"),
-                                 C("OriginAirportReliabilityScore").alias("reliability_score"),
-                                 C("OriginAirportFlightCount").alias("flight_count"))
-    dest = lk["dest"].select(F.lit("dest").alias("lookup"), C("Dest").alias("code"),
-                             C("DestAirportReliabilityScore").alias("reliability_score"),
-                             C("DestAirportFlightCount").alias("flight_count"))
-    route = lk["route"].select(F.lit("route").alias("lookup"), C("Route").alias("code"),
-                               C("RouteReliabilityScore").alias("reliability_score"),
-                               C("RouteFlightCount").alias("flight_count"))
-    return airline.unionByName(origin).unionByName(dest).unionByName(route)
+    """Scores, counts and delay rates per airline, airport and route, from the training period."""
+    return tr.scoring_lookups(_flights(spark, base_dir))
 
 
 def score_delay_requests(spark, base_dir):

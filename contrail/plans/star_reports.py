@@ -154,11 +154,10 @@ def reliability_mart(spark, base_dir):
 
 
 def flights_enriched(spark, base_dir):
-    """Fact rows joined to airline, airport (both roles) and route attributes."""
-    flights = _flights(spark, base_dir)
-    return star.flights_enriched(star.fact_flights(star.gold_base(_rows(spark, base_dir))),
-                                 star.dim_airline(flights), star.dim_airport(flights),
-                                 star.dim_route(flights))
+    """Fact rows with the attributes and metrics of their airline, airports (both roles) and route."""
+    fact = star.fact_flights(star.gold_base(_rows(spark, base_dir)), extra=["StatePair"])
+    dims = star.dimensions_from_cube(star.flight_cube(_flights(spark, base_dir)))
+    return star.flights_enriched(fact, dims["dim_airline"], dims["dim_airport"], dims["dim_route"])
 
 
 # ------------------------------------------------------------------ views

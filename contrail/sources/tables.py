@@ -64,6 +64,11 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The shared folder that outlives the session; Spark gives each session a new folder within it."""
+    return shared_dir(spark).rstrip("/").rsplit("/", 1)[0]
+
+
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder for one run of JOB inside the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
