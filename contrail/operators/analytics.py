@@ -511,3 +511,19 @@ def operations_kpis(df: DataFrame) -> DataFrame:
         ratio_round(C("dated"), C("operating_days"), 2).alias("avg_flights_per_day"),
         C("max_flights_per_day").cast("bigint"), C("min_flights_per_day").cast("bigint"),
         C("longest_distance").cast("int"), C("shortest_distance").cast("int"))
+
+
+def airport_congestion(df: DataFrame) -> DataFrame:
+    """Delay, taxi-out time and cancellations of each origin by how many departures share the scheduled hour."""
+    hour, _, _ = fx.clock_parts(C("CRSDepTime"))
+    hours = (df.withColumn("hour", hour).where(C("FlightDate").isNotNull() & C("hour").isNotNull())
+             .groupBy("Origin", "FlightDate", "hour").agg(
+                 F.count(F.lit(1)).alias("departures_in_hour"), count_when(C("Cancelled") == 1).alias("cancelled"),
+                 F.sum("DepDelay").alias("delay"), F.count("DepDelay").alias("delays"),
+                 F.sum("TaxiOut").alias("taxi"), F.count("TaxiOut").alias("taxis")))
+    flights = F.sum("departures_in_hour")
+    return hours.groupBy("Origin", "departures_in_hour").agg(
+        F.count(F.lit(1)).alias("airport_hours"), flights.alias("flights"),
+        ratio_round(F.sum("delay"), F.sum("delays"), 2).alias("avg_dep_delay"),
+        ratio_round(F.sum("taxi"), F.sum("taxis"), 2).alias("avg_taxi_out"),
+        pct_round(F.sum("cancelled"), flights).alias("cancelled_pct"))

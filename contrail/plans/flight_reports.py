@@ -98,6 +98,7 @@ network_kpis = _job(an.network_kpis, "network_kpis")
 operations_kpis = _job(an.operations_kpis, "operations_kpis")
 operator_and_place_delay_ranking = _job(an.place_delay_ranking, "operator_and_place_delay_ranking")
 route_delay_trend = _job(an.route_delay_trend, "route_delay_trend")
+airport_congestion = _job(an.airport_congestion, "airport_congestion")
 
 
 def route_delay_ranking(spark: SparkSession, base_dir: str, min_flights: int = 500) -> DataFrame:

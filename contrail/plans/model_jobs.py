@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.features import flight_key
-from contrail.operators import connections, monitoring, one_hot
+from contrail.operators import connections, monitoring, one_hot, recent_history
 from contrail.operators import models as md
 from contrail.operators import scoring as sc
 from contrail.operators import star
@@ -22,6 +22,7 @@ from contrail.operators.joins import attach
 from contrail.sources.tables import lasting_dir, new_output_dir, path_exists, read_flights, read_table, table_version
 
 C = F.col
+RETRAIN_END = "2024-12-31"
 
 
 def _flights(spark, base_dir):
@@ -73,6 +74,11 @@ def stratified_split(spark, base_dir):
     return tr.stratified_split(_flights(spark, base_dir))
 
 
+def recent_delay_features(spark, base_dir):
+    """Labelled flights with the delay rates of the 30 days before."""
+    return recent_history.recent_delay_features(_flights(spark, base_dir))
+
+
 def ml_dataset(spark, base_dir):
     """Labelled training table with Train-history scores and the dataset split."""
     flights = _flights(spark, base_dir)
@@ -135,8 +141,11 @@ def model_dir(spark: SparkSession, base_dir: str) -> str:
 def fit_delay_model(spark: SparkSession, base_dir: str) -> PipelineModel:
     """Train the production forest on Train rows and save it with its feature stages."""
     frame = md.model_frame(_flights(spark, base_dir))
-    model = md.train_pipeline(frame.where(C("DatasetSplit") == "Train"))
-    path = model_dir(spark, base_dir)
+    return _train_and_save(spark, frame.where(tr.in_train()), model_dir(spark, base_dir))
+
+
+def _train_and_save(spark: SparkSession, rows: DataFrame, path: str) -> PipelineModel:
+    model = md.train_pipeline(rows)
     model.write().overwrite().save(path)
     spark.range(1).write.mode("overwrite").parquet(f"{path}-complete")
     return PipelineModel.load(path)
@@ -160,6 +169,28 @@ def train_delay_model(spark, base_dir):
     return parts[0].unionByName(parts[1])
 
 
+def retrain_delay_model(spark, base_dir, train_end: str = RETRAIN_END):
+    """The production forest against one trained on flights up to TRAIN_END, both on the flights of the test year.
+
+    The new model is saved beside the current one, which stays as it is.
+    """
+    flights, current = _flights(spark, base_dir), delay_model(spark, base_dir)
+    newer = md.model_frame(flights, train_end)
+    retrained = _train_and_save(spark, newer.where(tr.in_train(train_end)), f"{model_dir(spark, base_dir)}-until-{train_end}")
+    rows = []
+    for name, model, frame, end in [("current", current, md.model_frame(flights), tr.TRAIN_END),
+                                    ("retrained", retrained, newer, train_end)]:
+        scored = md.score(model, frame.where(F.year("FlightDate") == tr.TEST_YEAR))
+        delayed = C("label") == 1
+        n, recall = scored.agg(F.count(F.lit(1)), F.try_divide(
+            F.count_if(delayed & (C("prediction") == 1)), F.count_if(delayed))).first()
+        rows.append((name, tr.train_rows(flights, end).count(), n, md.model_auc(scored), recall))
+    old, new = rows[0][3], rows[1][3]
+    newer_wins = old is not None and new is not None and new > old
+    return spark.createDataFrame([(*rows[0], not newer_wins), (*rows[1], newer_wins)],
+                                 "model string, train_rows long, scored_rows long, auc double, delayed_recall double, better boolean")
+
+
 def feature_importance(spark, base_dir):
     """Impurity importance of each input of the production model."""
     return md.feature_importance(delay_model(spark, base_dir))

@@ -12,18 +12,18 @@ still finds its versions missing when it lands again, and repeats both writes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.functions.measures import count_when
 from contrail.functions.rounding import mean_round, pct_round
 from contrail.functions.schema import BUSINESS_KEY, flight_schema
-from contrail.sources.tables import path_exists, shared_dir
+from contrail.sources.tables import shared_dir
+from contrail.streaming.month_tables import MONTH, months_of, rewrite_months, stored, within
 from contrail.streaming.upsert import META
 
 C = F.col
-MONTH = "YearMonth"
 COUNTED = ["ArrDelay", "ArrDel15", "Cancelled", "Diverted"]
 GROUP = [MONTH, "Marketing_Airline_Network", "Origin", "Dest"]
 
@@ -40,27 +40,6 @@ FIGURES_SCHEMA = T.StructType(
        T.StructField(MONTH, T.StringType())])
 
 
-def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
-
-
-def _rewrite_months(table: DataFrame, path: str) -> None:
-    """Replace the months that TABLE has rows of; all other months keep their files."""
-    (table.hint("rebalance", MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH).parquet(path))
-
-
-def _months_of(rows: DataFrame) -> list[str | None]:
-    """Distinct months of ROWS; as few as the calendar has."""
-    return [r[0] for r in rows.select(MONTH).distinct().collect()]
-
-
-def _within(months: list[str | None]) -> Column:
-    """Rows of these months, as a filter that skips the folders of all others."""
-    named = C(MONTH).isin([m for m in months if m is not None])
-    return named | C(MONTH).isNull() if None in months else named
-
-
 def figures(versions: DataFrame) -> DataFrame:
     """Flight counts, mean arrival delay and on-time percentage per month, airline and route (NULL is a value)."""
     return versions.groupBy(*GROUP).agg(
@@ -82,20 +61,20 @@ def land(spark: SparkSession, batch: DataFrame, table_dir: str) -> list[str | No
     columns = BUSINESS_KEY + META + COUNTED
     month = F.date_format("FlightDate", "yyyy-MM")
     landed = batch.select(*columns, month.alias(MONTH), F.lit(True).alias("landed"))
-    known = _stored(spark, f"{table_dir}/versions", VERSIONS_SCHEMA).where(_within(_months_of(landed)))
+    known = stored(spark, f"{table_dir}/versions", VERSIONS_SCHEMA).where(within(months_of(landed)))
     version = F.struct(*META, *COUNTED)
     merged = (landed.unionByName(known.withColumn("landed", F.lit(False))).groupBy(*BUSINESS_KEY, MONTH)
               .agg(F.max(version).alias("latest"), F.max(F.when(~C("landed"), version)).alias("before"))
               .checkpoint())  # the stored versions it was read from are replaced below
-    changed = _months_of(merged.where(~C("latest").eqNullSafe(C("before"))))
+    changed = months_of(merged.where(~C("latest").eqNullSafe(C("before"))))
     if changed:
-        versions = merged.where(_within(changed)).select(*BUSINESS_KEY, "latest.*", MONTH)
-        _rewrite_months(figures(versions), f"{table_dir}/figures")
-        _rewrite_months(versions, f"{table_dir}/versions")
+        versions = merged.where(within(changed)).select(*BUSINESS_KEY, "latest.*", MONTH)
+        rewrite_months(figures(versions), f"{table_dir}/figures")
+        rewrite_months(versions, f"{table_dir}/versions")
     return changed
 
 
 def read_figures(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored monthly figures."""
-    return _stored(spark, f"{table_dir}/figures", FIGURES_SCHEMA).select(
+    return stored(spark, f"{table_dir}/figures", FIGURES_SCHEMA).select(
         *GROUP, *[f.name for f in FIGURES_SCHEMA if f.name not in GROUP])

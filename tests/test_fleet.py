@@ -38,6 +38,18 @@ def test_previous_legs_across_months(spark):
     assert len(got) == len(want) and set(got) == want and any(r[2] is not None for r in want)
 
 
+def test_a_chain_of_delays_goes_on_into_later_months(spark):
+    start = dt.datetime(2024, 1, 31, 12)
+    delays = [0, 40, 30, 20, 5, 60, 50, 10]  # a leg is late by what the leg before it brought along
+    legs = [(i, "N1", "AB"[i % 2], "BA"[i % 2], start + dt.timedelta(days=16 * i), start + dt.timedelta(days=16 * i, hours=1),
+             delays[i - 1] if i else 0, late, 0) for i, late in enumerate(delays)]
+    table = spark.createDataFrame(legs, "leg_id long, Tail_Number string, Origin string, Dest string, ActualDeparture timestamp, "
+                                        "ActualArrival timestamp, DepDelay int, ArrDelay int, Cancelled int")
+    chains = sorted(map(tuple, aircraft.delay_chains(table).collect()))
+    assert chains == [(1, "N1", "B", 3, 90, 4), (5, "N1", "B", 2, 110, 7)]
+    assert aircraft.delay_chains(table.limit(0)).isEmpty()
+
+
 def test_alert_thresholds(spark):
     dice = random.Random(4)
     flights = [(dice.randrange(2), dice.choice([0.0, 0.05, 0.1, 0.15, 0.7, 1.0, dice.random()])) for _ in range(500)]

@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail.functions.schema import FLIGHT_COLUMNS
+from contrail.operators import repair
 from contrail.plans import ingest_jobs
 from contrail.plans.warehouse import VIEW_NAMES
 from contrail.sources import archives, quarantine
 from contrail.sources.bronze import to_silver
 from contrail.sources.tables import read_table
-from contrail.streaming import route_months
+from contrail.streaming import flight_history, route_months
 from contrail.streaming.upsert import META
 
 
@@ -112,3 +113,42 @@ def test_views_outlive_the_session_that_published_them(spark, sf0001):
     assert {name: other.sql(f"SELECT * FROM {name}").count() for name in VIEW_NAMES} == published
     for name in VIEW_NAMES:
         spark.sql(f"DROP VIEW {name}")
+
+
+def test_versions_do_not_depend_on_the_batches(spark, sf0001, tmp_path):
+    feed = to_silver(read_table(spark, sf0001, "flight_feed"), extra=META)
+    parts, at_once = str(tmp_path / "parts"), str(tmp_path / "at-once")
+    for batch in ["< '2022-01-01'", "between '2022-01-01' and '2024-06-30'", "> '2024-06-30'"]:
+        flight_history.land(spark, feed.where(f"_ingested_at {batch}"), parts)
+    flight_history.land(spark, feed, at_once)
+    one, other = (flight_history.read_versions(spark, path) for path in (parts, at_once))
+    assert one.count() == other.count() > 0 and one.exceptAll(other).isEmpty()
+    before = month_files(parts)
+    assert flight_history.land(spark, feed.where("_ingested_at > '2024-06-30'"), parts) == []
+    assert month_files(parts) == before
+
+
+def test_a_later_file_of_the_same_time_replaces_a_version(spark, tmp_path):
+    """Delays 5, 5, 9 arrive; then the second of them turns out to be 7 in a later file of its landing time."""
+    def batch(*rows):
+        typed = {c: F.lit(None).cast(flight_history.HISTORY_SCHEMA[c].dataType) for c in FLIGHT_COLUMNS}
+        table = spark.createDataFrame(rows, "day int, _source_file string, delay int")
+        return table.select(*[(F.col("delay") if c == "ArrDelay" else v).alias(c) for c, v in typed.items()],
+                            F.make_timestamp(F.lit(2024), F.lit(6), "day", F.lit(0), F.lit(0), F.lit(0)).alias("_ingested_at"), "_source_file")
+
+    def versions():
+        rows = flight_history.read_versions(spark, str(tmp_path)).orderBy("version").collect()
+        return [(r.version, r.ArrDelay, r.valid_from.day, r.valid_to and r.valid_to.day) for r in rows]
+
+    flight_history.land(spark, batch((1, "a", 5), (2, "b", 5)), str(tmp_path))
+    assert versions() == [(1, 5, 1, None)]
+    flight_history.land(spark, batch((3, "c", 9)), str(tmp_path))
+    assert versions() == [(1, 5, 1, 3), (2, 9, 3, None)]
+    flight_history.land(spark, batch((2, "c", 7)), str(tmp_path))
+    assert versions() == [(1, 5, 1, 2), (2, 7, 2, 3), (3, 9, 3, None)]
+
+
+def test_repaired_flights_need_no_more_repair(spark, data_root):
+    once = repair.repair_missing_values(read_table(spark, os.path.join(data_root, "odd"), "flight_records"))
+    assert not once.where("size(repaired) > 0").isEmpty()
+    assert repair.repair_missing_values(once.drop("repaired")).where("size(repaired) > 0").isEmpty()

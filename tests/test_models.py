@@ -106,3 +106,14 @@ def test_select_and_refit_is_consistent(spark, sf0001):
     rows = model_jobs.select_and_refit(spark, sf0001).collect()
     assert rows and all(r.kept == (r.screening_importance > 0.01) for r in rows)
     assert len({r.refit_auc for r in rows}) == 1
+
+
+def test_retraining_compares_both_models_on_the_same_flights(spark, sf0001, trained):
+    current, retrained = model_jobs.retrain_delay_model(spark, sf0001).orderBy("model").collect()
+    quality = {r.split: r for r in trained}["Test"]
+    flights = training.labelled(spark.read.parquet(f"{sf0001}/flight_records.parquet"))
+    assert current.scored_rows == retrained.scored_rows == quality.rows
+    assert math.isclose(current.auc, quality.auc, abs_tol=0.001)
+    assert current.train_rows == flights.where("FlightDate <= '2023-12-31'").count()
+    assert retrained.train_rows == flights.where("FlightDate <= '2024-12-31'").count()
+    assert current.better != retrained.better and retrained.better == (retrained.auc > current.auc)
