@@ -51,18 +51,19 @@ def fingerprint(documents: DataFrame, lexicon: DataFrame, texts: dict[str, str])
     others = [c for c in documents.columns if c not in texts]
     row, which, every, term, listed, number, parts = (free_name(documents, f"_{name}") for name in (
         "row", "which", "every", "term", "listed", "number", "parts"))
+    levels = {d: free_name(documents, f"_level_{d}") for d in LEVELS}
     found = (documents.withColumn(row, F.monotonically_increasing_id())
              .select(*others, row, F.posexplode(F.array(*(terms(F.col(c)) for c in texts))).alias(which, every))
              .select(*others, row, which, F.explode_outer(every).alias(term))
              .join(F.broadcast(lexicon.select(F.col("term").alias(term), F.lit(True).alias(listed))), term, "left"))
     place = F.pmod(F.xxhash64(term, F.lit(1)), F.lit(SUBSETS * LEVELS[-1]))
     # The terms of a text are distinct, so XOR gives equal codes for equal sets in any order.
-    codes = [F.bit_xor(F.when(F.col(term).isNotNull() & (place % (SUBSETS * d) < SUBSETS), F.xxhash64(term, F.lit(2)))).alias(f"_level_{d}") for d in LEVELS]
+    codes = [F.bit_xor(F.when(F.col(term).isNotNull() & (place % (SUBSETS * d) < SUBSETS), F.xxhash64(term, F.lit(2)))).alias(name) for d, name in levels.items()]
     subset = F.when(F.col(term).isNotNull(), place % SUBSETS).alias(number)
     subsets = found.groupBy(*others, row, which, listed, subset).agg(*codes)
     rows = subsets.groupBy(*others, row).agg(F.collect_list(F.struct(
         F.col(which).alias("which"), F.col(listed).alias("listed"), F.col(number).alias("number"),
-        F.array(*(f"_level_{d}" for d in LEVELS)).alias("codes"))).alias(parts))
+        F.array(*levels.values()).alias("codes"))).alias(parts))
 
     def joined(held: Column) -> Column:
         def code(level: int, subset: int) -> Column:

@@ -62,8 +62,8 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     figures = spark.createDataFrame([(s, n, mixed.targets[s]) for s, n in mixed.sizes.items()],
                                     "_source string, source_size long, target double")
     return mixed.documents.join(F.broadcast(figures), source_key() == F.col("_source"), "left").select(
-        "doc_id", F.col("_words").alias("size"), "source_size", "target",
-        (F.col("_words") * F.col("_uses")).alias("taken"))
+        "doc_id", F.col(mixed.words).alias("size"), "source_size", "target",
+        (F.col(mixed.words) * F.col(mixed.uses)).alias("taken"))
 
 
 def without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

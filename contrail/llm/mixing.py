@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.text import WORD, staged
+from contrail.llm.text import WORD, free_name, staged
 
 BUCKETS = 256
 
@@ -94,9 +94,14 @@ def route(capacity: dict[tuple[str, ...], int], quotas: dict[str, float], repeat
 
 @dataclass
 class Mix:
-    """A mixed table and the figures behind it."""
+    """A mixed table and the figures behind it.
+
+    Columns WORDS and USES of the documents hold their size and how often the mix takes them.
+    """
 
     documents: DataFrame
+    words: str
+    uses: str
     sizes: dict[str, int]
     targets: dict[str, float]
     flows: dict
@@ -119,7 +124,7 @@ def _choose(cells: pd.DataFrame, wanted: int) -> pd.DataFrame:
 
 def mix(documents: DataFrame, sources: Column, weights, text: str = "text", keys: list[str] = ("doc_id",),
         repeats: int = 3, seed: int = 1) -> Mix:
-    """DOCUMENTS with _words (their size) and _uses (how often the mix takes them, 0 to REPEATS).
+    """DOCUMENTS with their size and how often the mix takes them (0 to REPEATS), in columns of names not yet used.
 
     SOURCES is an array of strings: the sources a document belongs to.  WEIGHTS maps the
     list of source names to {name: weight}.  The number of sources and of patterns must fit
@@ -127,10 +132,11 @@ def mix(documents: DataFrame, sources: Column, weights, text: str = "text", keys
     alone, so reruns agree; exact copies with equal keys are taken alike.  Documents without
     words are taken as often as their class, which adds nothing.
     """
-    words = n_words(F.col(text))
-    sized = documents.withColumns({
-        "_words": words, "_pattern": F.array_sort(F.array_distinct(sources)),
-        "_bucket": F.pmod(F.xxhash64(*keys, F.xxhash64(text), F.lit(seed)), F.lit(BUCKETS)).cast("int")})
+    # A document's own columns travel in one struct, so that they can have any names.
+    sized = documents.select(
+        F.struct("*").alias("document"), n_words(F.col(text)).alias("_words"),
+        F.array_sort(F.array_distinct(sources)).alias("_pattern"),
+        F.pmod(F.xxhash64(*keys, F.xxhash64(text), F.lit(seed)), F.lit(BUCKETS)).cast("int").alias("_bucket"))
     sized = sized.withColumn("_level", F.length(F.bin("_words")))
     cells = staged(sized.groupBy("_pattern", "_level", "_bucket").agg(F.sum("_words").alias("words")), "mix-cells")
     capacity = {tuple(r["_pattern"]): r["words"]
@@ -153,7 +159,7 @@ def mix(documents: DataFrame, sources: Column, weights, text: str = "text", keys
     # A pattern has at most 64 size classes x BUCKETS cells, and 64 of the cuts that are broadcast.
     cuts = cells.groupBy("_pattern").applyInPandas(choose, "_level long, _base long, _cut long, _pattern array<string>")
     uses = F.least(F.col("_base") + (F.col("_bucket") < F.col("_cut")).cast("int"), F.lit(repeats))
-    chosen = (sized.join(F.broadcast(cuts), ["_pattern", "_level"], "left")
-              .withColumn("_uses", F.coalesce(uses, F.lit(0)).cast("int"))
-              .select(*(F.col(f"`{c}`") for c in documents.columns), "_words", "_uses"))
-    return Mix(chosen, sizes, own, flows)
+    added = free_name(documents, "_words"), free_name(documents, "_uses")
+    chosen = sized.join(F.broadcast(cuts), ["_pattern", "_level"], "left").select(
+        "document.*", F.col("_words").alias(added[0]), F.coalesce(uses, F.lit(0)).cast("int").alias(added[1]))
+    return Mix(chosen, *added, sizes, own, flows)

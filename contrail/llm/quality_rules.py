@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.text import WORD, hash_sample
+from contrail.llm.text import WORD, free_name, hash_sample
 
 WORDS = re.compile(WORD)
 SYMBOLS = "#*$%&|<>"
@@ -61,9 +61,9 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
         found = np.array([text_counts(t) for t in texts.to_pylist()], np.int64).reshape(-1, len(COUNTS))
         return pa.StructArray.from_arrays([pa.array(found[:, i]) for i in range(len(COUNTS))], list(COUNTS))
 
-    others = [F.col(f"`{c}`") for c in documents.columns if c not in COUNTS]
-    return documents.select(*others, counts(F.col(text)).alias("_counts")).select(
-        *others, *(F.col(f"_counts.{name}").alias(name) for name in COUNTS))
+    others, found = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in COUNTS], free_name(documents, "counts")
+    return documents.select(*others, counts(F.col(text)).alias(found)).select(
+        *others, *(F.col(f"{found}.{name}").alias(name) for name in COUNTS))
 
 
 def features() -> dict[str, Column]:

@@ -76,8 +76,8 @@ def bloom_filter(keys: DataFrame, key: str, max_blocks: int = 1 << 18) -> tuple[
     """
     needed = keys.count() * BITS_PER_ADDRESS // 64 + 1
     blocks = min(max_blocks, 1 << (needed - 1).bit_length())
-    return (keys.groupBy(_block(F.col(key), blocks).alias("_block"))
-            .agg(F.bit_or(_bits(F.col(key))).alias("_bits"))), blocks
+    return (keys.groupBy(_block(F.col(key), blocks).alias("block"))
+            .agg(F.bit_or(_bits(F.col(key))).alias("bits"))), blocks
 
 
 def mark_listed(pages: DataFrame, listed: DataFrame, url: str = "url", into: str = "listed",
@@ -87,15 +87,15 @@ def mark_listed(pages: DataFrame, listed: DataFrame, url: str = "url", into: str
     Addresses without a host, NULL ones included, are never listed.  LISTED may repeat
     addresses or be empty.  Repeated pages and other columns stay; a column named INTO is replaced.
     """
-    keys = listed.select(canonical_url(F.col("url")).alias("_listed")).where("_listed is not null").distinct()
-    table, blocks = bloom_filter(keys, "_listed", max_blocks)
-    key = free_name(pages, "key")
+    key, found, block, bits = (free_name(pages, name) for name in ("key", "found", "block", "bits"))
+    keys = listed.select(canonical_url(F.col("url")).alias(found)).where(F.col(found).isNotNull()).distinct()
+    table, blocks = bloom_filter(keys, found, max_blocks)
     others = [F.col(f"`{c}`") for c in pages.columns if c.lower() != into.lower()]
     keyed = pages.withColumn(key, canonical_url(F.col(url)))
-    tested = keyed.join(F.broadcast(table), _block(F.col(key), blocks) == F.col("_block"), "left")
-    maybe = F.coalesce(F.col("_bits").bitwiseAND(_bits(F.col(key))) == _bits(F.col(key)), F.lit(False))
-    exact = tested.where(maybe).join(keys.hint("shuffle_hash"), F.col(key) == F.col("_listed"), "left")
-    return (exact.select(*others, F.col("_listed").isNotNull().alias(into))
+    tested = keyed.join(F.broadcast(table.toDF(block, bits)), _block(F.col(key), blocks) == F.col(block), "left")
+    maybe = F.coalesce(F.col(bits).bitwiseAND(_bits(F.col(key))) == _bits(F.col(key)), F.lit(False))
+    exact = tested.where(maybe).join(keys.hint("shuffle_hash"), F.col(key) == F.col(found), "left")
+    return (exact.select(*others, F.col(found).isNotNull().alias(into))
             .unionByName(tested.where(~maybe).select(*others, F.lit(False).alias(into))))
 
 

@@ -6,21 +6,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm import bpe, credential_scan, jobs, mixing, near_duplicates, toxicity
-from contrail.llm.text import staged
+from contrail.llm.text import WORD, free_name, staged
 from contrail.sources.tables import read_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity classifier rejects."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels").where(~jobs.held_out()))
-    return toxicity.score(docs, model, into="_toxicity").where("_toxicity < 0.5").select(*docs.columns)
+    into = free_name(docs, "toxicity")
+    return toxicity.score(docs, model, into=into).where(F.col(into) < 0.5).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, also where whole rows are repeated; blank texts all stay."""
+    has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    worded = docs.where(has_words).select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in others)).alias("others"))
     same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    kept = near_duplicates.group(docs).where("keep").withColumn("_copy", F.row_number().over(same))
-    return kept.where("_copy = 1 or n_shingles = 0").select(*docs.columns)
+    kept = near_duplicates.group(worded).where("keep").withColumn("copy", F.row_number().over(same)).where("copy = 1")
+    return kept.select(*(F.col(f"others.`{c}`" if c in others else c) for c in docs.columns)).union(docs.where(~has_words))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +34,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def balanced(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mix the sources to their target weights; a document that the mix takes twice is there twice."""
-    mixed = mixing.mix(docs, F.array(jobs.source_key()), jobs.weigh_in_turn).documents
-    return mixed.where("_uses > 0").withColumn("_use", F.explode(F.sequence(F.lit(1), "_uses"))).select(*docs.columns)
+    mixed = mixing.mix(docs, F.array(jobs.source_key()), jobs.weigh_in_turn)
+    repeated = F.explode(F.array_repeat(F.lit(True), F.col(mixed.uses)))
+    return mixed.documents.select(*docs.columns, repeated.alias(mixed.uses)).drop(mixed.uses)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

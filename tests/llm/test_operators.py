@@ -107,12 +107,31 @@ def test_byte_pairs_round_trip_and_edits(spark):
     assert piece.ids() == bpe.Prefixes(known, b"intxyznationalisationsverfahren").ids()
 
 
+def test_columns_of_any_name_stay(spark):
+    names = ["_words", "_uses", "_level", "_level_1", "_block", "_listed", "_counts", "_toxicity", "copy", "keep", "Component", "document"]
+    docs = table(spark, [passage(i, 50) for i in range(6)] + ODD[:3]).drop("keep", "component").select(
+        "*", *(F.concat(F.lit(name), F.col("text")).alias(name) for name in names))
+    want = sorted(map(repr, docs.select(*names).collect()))
+
+    def rows(found):
+        return sorted(map(repr, found.select(*names).collect()))
+
+    assert rows(mixing.mix(docs, F.array("source"), lambda sources: dict.fromkeys(sources, 1.0)).documents) == want
+    assert rows(quality_rules.judge(docs, [])) == want
+    assert rows(url_filter.judge(docs.withColumn("url", F.lit("http://a.b/")), [], spark.createDataFrame([("http://a.b",)], "url string"))) == want
+    assert rows(fingerprints.fingerprint(docs, fingerprints.build_lexicon(docs), {"text": "print"})) == want
+    for stage in (corpus_pipeline.without_near_duplicates, corpus_pipeline.balanced):
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns and rows(found) == want
+    assert "n_words" in quality_rules.judge(docs.withColumn("N_Words", F.lit("x")), []).columns
+
+
 def test_source_mix(spark):
     docs = table(spark, [passage(i, 1 + i % 90) for i in range(600)] + ODD[:6]).withColumn(
         "source", F.when(F.col("doc_id") % 7 == 0, "small").when(F.col("doc_id") % 7 < 4, "middle").otherwise("large"))
     sources = F.when(F.col("doc_id") % 5 == 0, F.array("source", F.lit("shared"))).otherwise(F.array("source"))
     mixed = mixing.mix(docs, sources, lambda names: {n: 3.0 if n == "small" else 1.0 for n in names})
-    taken = mixed.documents.agg(F.sum(F.col("_words") * F.col("_uses")), F.max("_uses")).first()
+    taken = mixed.documents.agg(F.sum(F.col(mixed.words) * F.col(mixed.uses)), F.max(mixed.uses)).first()
     assert taken[0] == pytest.approx(sum(mixed.flows.values()), rel=0.02) and taken[1] <= 3
     for source, target in mixed.targets.items():
         assert sum(n for (_, s), n in mixed.flows.items() if s == source) == pytest.approx(target, abs=1)
