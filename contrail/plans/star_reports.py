@@ -127,9 +127,9 @@ def fact_flights(spark, base_dir):
 
 
 def fact_integrity_check(spark, base_dir):
-    """Fact rows against input rows and NULL dimension keys; raises when the check fails."""
+    """Fact rows against input rows, fact rows with a NULL dimension key, and whether Gold could be built from them all."""
     flights = _flights(spark, base_dir)
-    return star.check_fact(flights, star.fact_flights(star.gold_base(flights)))
+    return star.fact_integrity(flights, star.fact_flights(star.gold_base(flights)))
 
 
 def delay_buckets(spark, base_dir):

@@ -1,9 +1,10 @@
 """Layer jobs: raw rows to the typed layer, the typed layer to Gold, catalog and views.
 
 Gold holds eight tables: four dimensions written unpartitioned, and the fact,
-the ML dataset and the two marts partitioned by Year and Month.  Every check
-runs before the first write, and a failed check raises, so a failed run is
-never reported as a success.
+the ML dataset and the two marts partitioned by Year and Month.  They are built
+from the dated flights; flights without a date can have no date key and are set
+aside in a table of their own.  Every check runs before the first of the eight is
+written, and a failed check raises, so a failed run is never reported as a success.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ C = F.col
 DIMENSIONS = ["dim_date", "dim_airline", "dim_airport", "dim_route"]
 PARTITIONED = ["fact_flights", "ml_dataset", "delay_mart", "reliability_mart"]
 GOLD_TABLES = DIMENSIONS + PARTITIONED
+QUARANTINE = "quarantined_flights"
 DIMENSION_KEYS = {"dim_date": ["DateKey"], "dim_airline": ["AirlineKey"], "dim_airport": ["AirportKey"],
                   "dim_route": ["Route", "StatePair"]}
 
@@ -58,11 +60,14 @@ def write_gold(tables: dict[str, DataFrame], base: str, mode: str = "overwrite")
 
 
 def silver_to_gold(spark: SparkSession, flights: DataFrame, out_dir: str) -> DataFrame:
-    """Build, check, then write the eight Gold tables; returns (table_name, row_count)."""
-    tables = build_gold(flights)
-    check_gold(flights, tables)
-    write_gold(tables, out_dir)
-    counts = [(n, spark.read.parquet(f"{out_dir.rstrip('/')}/{n}").count()) for n in GOLD_TABLES]
+    """Set undated flights aside, then build, check and write the eight Gold tables; returns (table_name, row_count)."""
+    base = out_dir.rstrip("/")
+    dated = C("FlightDate").isNotNull()
+    flights.where(~dated).write.mode("overwrite").parquet(f"{base}/{QUARANTINE}")
+    tables = build_gold(flights.where(dated))
+    check_gold(flights.where(dated), tables)
+    write_gold(tables, base)
+    counts = [(name, spark.read.parquet(f"{base}/{name}").count()) for name in [*GOLD_TABLES, QUARANTINE]]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
