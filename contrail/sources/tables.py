@@ -31,6 +31,12 @@ def table_version(table: DataFrame) -> str:
     return f"{files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0] or 0:x}".replace("-", "n")
 
 
+def feed_id(feed: DataFrame) -> str:
+    """Short text that names a growing table by its oldest file: new files leave it as it is."""
+    file = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_size")
+    return feed.agg(F.sha2(F.coalesce(F.to_json(F.min(file)), F.lit("")), 256)).first()[0][:16]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists at PATH, in any store that Spark can read."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)

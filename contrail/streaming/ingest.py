@@ -45,9 +45,8 @@ def append_batch(batch: DataFrame, sink_dir: str) -> None:
     unique = keyed.groupBy(ROW_HASH).agg(*first)
     if path_exists(spark, sink_dir):
         span = unique.agg(F.min("_ingested_at"), F.max("_ingested_at")).first()
-        if span[0] is None:
-            return
-        seen = spark.read.parquet(sink_dir).where(C("_ingested_at").between(span[0], span[1])).select(ROW_HASH)
+        same_time = C("_ingested_at").between(span[0], span[1]) | C("_ingested_at").isNull()
+        seen = spark.read.parquet(sink_dir).where(same_time).select(ROW_HASH)
         unique = unique.join(seen, ROW_HASH, "left_anti")
     typed = to_silver(unique, extra=META + [ROW_HASH])
     typed.write.mode("append").partitionBy("Year").parquet(sink_dir)

@@ -48,6 +48,23 @@ def test_stream_ingest_reads_a_table_folder(spark, sf0001, tmp_path):
         ingest_jobs.silver_stream_ingest(spark, sf0001).count() > 0
 
 
+def test_a_later_run_of_the_stream_reads_only_new_files(spark, sf0001, tmp_path):
+    feed = pq.read_table(os.path.join(sf0001, "flight_feed.parquet"))
+    undated = feed.slice(0, 5).set_column(feed.schema.get_field_index("_ingested_at"), "_ingested_at",
+                                          pa.nulls(5, feed.schema.field("_ingested_at").type))
+    folder = tmp_path / "flight_feed.parquet"
+    folder.mkdir()
+    files, stored = [], set()
+    for i, part in enumerate([feed.slice(0, 300), feed.slice(200, 300), undated]):
+        pq.write_table(part, folder / f"part-{i}.parquet")
+        os.utime(folder / f"part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+        files.append(part)
+        found = ingest_jobs.silver_stream_ingest(spark, str(tmp_path))
+        assert stored < set(found.inputFiles())  # what earlier runs stored is neither lost nor written again
+        stored = set(found.inputFiles())
+        assert found.count() == spark.createDataFrame(pa.concat_tables(files)).distinct().count()
+
+
 def test_rows_one_microsecond_apart_differ(spark):
     at = dt.datetime(2024, 5, 1, 12)
     rows = pa.table({"_ingested_at": pa.array([at, at + dt.timedelta(microseconds=1), at], pa.timestamp("us", "UTC"))})
