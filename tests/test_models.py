@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.ml import Estimator
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import functions as F
 
-from contrail.operators import training
+from contrail.operators import models, training
 from contrail.plans import model_jobs
 
 
@@ -25,6 +27,19 @@ def test_train_reports_both_splits(spark, sf0001, trained):
         assert 0 <= r.accuracy <= 1 and 0 <= r.delayed_recall <= 1
 
 
+def test_training_uses_every_core_for_rows_of_one_file(spark):
+    seen = []
+
+    class Learner(Estimator):
+        def _fit(self, dataset):
+            seen.append((dataset.rdd.getNumPartitions(), dataset.count()))
+            return SQLTransformer(statement="SELECT * FROM __THIS__")
+
+    rows = spark.range(400).select(F.col("id").cast("double").alias("x"), (F.col("id") % 2).alias("ArrDel15")).coalesce(1)
+    models.train_pipeline(rows, Learner(), [VectorAssembler(inputCols=["x"], outputCol="features")])
+    assert seen == [(spark.sparkContext.defaultParallelism, 400)]
+
+
 def test_importances_are_a_distribution(spark, sf0001, trained):
     imp = model_jobs.feature_importance(spark, sf0001).collect()
     assert all(r.importance >= 0 for r in imp)
@@ -92,7 +107,6 @@ def test_exact_auc_matches_pair_count(spark):
 
 
 def test_shapley_rows_cover_every_input(spark, sf0001, trained):
-    from contrail.operators import models
     out = model_jobs.shapley_attribution(spark, sf0001, samples=1)
     per_row = out.groupBy(*training.ML_KEY).agg(F.count(F.lit(1)).alias("n"),
                                                  F.sum("contribution").alias("total"))
