@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from contrail.llm import (bpe, credential_scan, fingerprints, language, mixing, near_duplicates, quality_rules,
                           repeated_passages, toxicity, url_filter)
+from contrail.llm.text import staged
 from contrail.llm.words import words_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, keep string, component string"
@@ -197,3 +199,11 @@ def test_learned_operators_without_rows(spark):
     assert near_duplicates.group(none).count() == repeated_passages.remove(none).count() == 0
     assert mixing.mix(none, F.array("source"), lambda names: {}).documents.count() == 0
     assert fingerprints.build_lexicon(none).count() == 0
+
+
+def test_python_workers_get_long_texts_in_small_batches(spark):
+    """How much a task holds follows from a batch's bytes, not from its number of rows."""
+    texts = spark.range(0, 60, 1, 1).select(F.repeat(F.lit("long text "), 20_000).alias("text"))
+    sizes = staged(texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n long"), "sizes")
+    found = [r.n for r in sizes.collect()]
+    assert sum(found) == 60 and max(found) * 200_000 <= 5_000_000
