@@ -19,7 +19,9 @@ from contrail.sources.bronze import write_partitioned
 C = F.col
 
 DIMENSIONS = ["dim_date", "dim_airline", "dim_airport", "dim_route"]
-PARTITIONED = ["fact_flights", "ml_dataset", "delay_mart", "reliability_mart"]
+FLIGHT_TABLES = ["fact_flights", "ml_dataset"]  # a row per flight
+PARTITIONED = [*FLIGHT_TABLES, "delay_mart", "reliability_mart"]
+PERIOD = ["Year", "Month"]
 GOLD_TABLES = DIMENSIONS + PARTITIONED
 QUARANTINE = "quarantined_flights"
 DIMENSION_KEYS = {"dim_date": ["DateKey"], "dim_airline": ["AirlineKey"], "dim_airport": ["AirportKey"],
@@ -27,8 +29,12 @@ DIMENSION_KEYS = {"dim_date": ["DateKey"], "dim_airline": ["AirlineKey"], "dim_a
 
 
 def build_gold(flights: DataFrame) -> dict[str, DataFrame]:
-    """Lazy plans of the eight Gold tables; dimensions are materialised once for reuse."""
-    base = star.gold_base(flights)
+    """Lazy plans of the eight Gold tables; dimensions are materialised once for reuse.
+
+    The tables with a row per flight come clustered by month.  The flights are shuffled for
+    that before their features and keys are derived, which take several times the space.
+    """
+    base = star.gold_base(flights.hint("rebalance", *PERIOD))
     cube = star.flight_cube(flights)
     dims = {"dim_date": star.dim_date(flights), **star.dimensions_from_cube(cube)}
     dims = {k: materialize(v) for k, v in dims.items()}
@@ -43,8 +49,11 @@ def build_gold(flights: DataFrame) -> dict[str, DataFrame]:
 
 
 def check_gold(flights: DataFrame, tables: dict[str, DataFrame]) -> None:
-    """Fact rows and keys against the input, and unique dimension keys; raises on failure."""
-    star.check_fact(flights, tables["fact_flights"]).collect()
+    """Fact rows and keys against the input, and unique dimension keys; raises on failure.
+
+    The fact rows are the same wherever they lie, so the check derives them without a shuffle.
+    """
+    star.check_fact(flights, star.fact_flights(star.gold_base(flights))).collect()
     for name, keys in DIMENSION_KEYS.items():
         star.assert_unique(tables[name], keys, name)
 
@@ -56,7 +65,7 @@ def write_gold(tables: dict[str, DataFrame], base: str, mode: str = "overwrite")
         if name in DIMENSIONS:
             tables[name].write.mode(mode).parquet(path)
         else:
-            write_partitioned(tables[name], path, ["Year", "Month"], mode)
+            write_partitioned(tables[name], path, PERIOD, mode, clustered=name in FLIGHT_TABLES)
 
 
 def silver_to_gold(spark: SparkSession, flights: DataFrame, out_dir: str) -> DataFrame:

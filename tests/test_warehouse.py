@@ -59,3 +59,11 @@ def test_a_failed_check_writes_no_gold_table(spark, flights, tmp_path, monkeypat
     with pytest.raises(Exception, match="does not match input row count"):
         warehouse.silver_to_gold(spark, flights, str(tmp_path))
     assert [p.name for p in tmp_path.iterdir()] == [warehouse.QUARANTINE]
+
+
+def test_flights_are_shuffled_before_gold_columns_are_derived(flights):
+    tables = warehouse.build_gold(flights.where("FlightDate is not null"))
+    for name in warehouse.FLIGHT_TABLES:
+        plan = tables[name]._jdf.queryExecution().optimizedPlan().toString()
+        above, shuffle, below = plan.partition("RebalancePartitions")
+        assert shuffle and "sha2" in above and "sha2" not in below.partition("RelationV2")[0].partition("Join")[0]
