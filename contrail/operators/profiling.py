@@ -8,7 +8,7 @@ map-side partial aggregation, covers every column at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,6 +72,12 @@ def _value_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
     ])).alias("p")).select("p.*")
 
 
+def row_digest(cols: list[str]) -> Column:
+    """SHA-256 of the values of COLS: the same for equal values only, NULL being equal to NULL."""
+    values = F.struct(*(C(c).alias(f"{i}") for i, c in enumerate(cols)))
+    return F.unhex(F.sha2(F.to_json(values), 256))
+
+
 def cardinality_profile(df: DataFrame, key: list[str] = BUSINESS_KEY) -> DataFrame:
     """Exact distinct counts per column and for KEY; NULL optionally counted as a value."""
     cols = df.columns
@@ -327,8 +333,11 @@ def duplicate_keys(df: DataFrame, key: list[str] = BUSINESS_KEY) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
-    """Whole-row duplication: groups seen twice or more, surplus rows and their share."""
-    g = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("c"))
+    """Whole-row duplication: groups seen twice or more, surplus rows and their share.
+
+    Rows are grouped by digest, so a task holds a few bytes of each different row.
+    """
+    g = df.groupBy(row_digest(df.columns).alias("digest")).agg(F.count(F.lit(1)).alias("c"))
     agg = g.agg(F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("total_rows"),
                 F.count(F.lit(1)).alias("distinct_rows"),
                 F.count_if(C("c") > 1).alias("duplicate_groups"))

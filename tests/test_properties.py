@@ -238,3 +238,16 @@ def test_replayed_batch_writes_nothing_twice(spark, sf0001, tmp_path):
     # The same batch delivered again, as after a failure between write and commit.
     ingest.append_batch(feed, sink)
     assert ingest.read_ingested(spark, sink).count() == first == feed.dropDuplicates().count()
+
+
+@pytest.mark.parametrize("profile", [profiling.duplicate_rows])
+def test_tasks_hold_a_digest_of_each_row(spark, profile):
+    df = spark.range(5).select(F.col("id").alias("a"), F.col("id").alias("b"))
+    assert "sha2" in profile(df)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_equal_rows_are_told_from_rows_with_the_same_values_elsewhere(spark):
+    df = spark.createDataFrame([("x", None), (None, "x"), ("x", None), ("", "x"), (None, None)], "a string, b string")
+    assert tuple(profiling.duplicate_rows(df).first()) == (5, 1, 1, 20.0)
+    found = {r.column_name: tuple(r)[1:] for r in profiling.cardinality_profile(df, ["a", "b"]).collect()}
+    assert found == {"a": (2, 3, 2), "b": (1, 2, 3), "business_key": (1, 4, 1)}
