@@ -79,18 +79,21 @@ def row_digest(cols: list[str]) -> Column:
 
 
 def cardinality_profile(df: DataFrame, key: list[str] = BUSINESS_KEY) -> DataFrame:
-    """Exact distinct counts per column and for KEY; NULL optionally counted as a value."""
-    cols = df.columns
-    parts = [F.struct(F.lit(c).alias("column_name"), C(c).cast("string").alias("value"),
-                      C(c).isNotNull().alias("present")) for c in cols]
+    """Exact distinct counts per column and for KEY; NULL optionally counted as a value.
+
+    Keys are nearly all different, so tasks hold a digest of each instead of its values.
+    """
+    names = [*df.columns, "business_key"]
+    parts = [F.struct(F.lit(i).alias("place"), C(c).cast("string").cast("binary").alias("value"),
+                      C(c).isNotNull().alias("present")) for i, c in enumerate(df.columns)]
     present = F.lit(True)
     for k in key:
         present = present & C(k).isNotNull()
-    parts.append(F.struct(F.lit("business_key").alias("column_name"),
-                          F.to_json(F.struct(*key)).alias("value"), present.alias("present")))
+    parts.append(F.struct(F.lit(len(df.columns)).alias("place"), row_digest(key).alias("value"), present.alias("present")))
     pairs = df.select(F.explode(F.array(*parts)).alias("p")).select("p.*")
-    per_value = pairs.groupBy("column_name", "value", "present").agg(F.count(F.lit(1)).alias("c"))
-    return per_value.groupBy("column_name").agg(
+    per_value = pairs.groupBy("place", "value", "present").agg(F.count(F.lit(1)).alias("c"))
+    name = F.element_at(F.array(*map(F.lit, names)), C("place") + 1)
+    return per_value.groupBy(name.alias("column_name")).agg(
         F.count_if(C("present")).alias("distinct_count"),
         F.count(F.lit(1)).alias("distinct_with_null"),
         F.sum("c").alias("_rows"),

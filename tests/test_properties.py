@@ -240,7 +240,7 @@ def test_replayed_batch_writes_nothing_twice(spark, sf0001, tmp_path):
     assert ingest.read_ingested(spark, sink).count() == first == feed.dropDuplicates().count()
 
 
-@pytest.mark.parametrize("profile", [profiling.duplicate_rows])
+@pytest.mark.parametrize("profile", [profiling.duplicate_rows, lambda df: profiling.cardinality_profile(df, ["a", "b"])])
 def test_tasks_hold_a_digest_of_each_row(spark, profile):
     df = spark.range(5).select(F.col("id").alias("a"), F.col("id").alias("b"))
     assert "sha2" in profile(df)._jdf.queryExecution().optimizedPlan().toString()
