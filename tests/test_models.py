@@ -40,6 +40,20 @@ def test_training_uses_every_core_for_rows_of_one_file(spark):
     assert seen == [(spark.sparkContext.defaultParallelism, 400)]
 
 
+def test_training_rows_with_like_inputs_lie_together(spark):
+    parts = []
+
+    class Learner(Estimator):
+        def _fit(self, dataset):
+            parts.extend(dataset.select(F.spark_partition_id(), "features").collect())
+            return SQLTransformer(statement="SELECT * FROM __THIS__")
+
+    rows = spark.range(400).select((F.col("id") * 7 % 400).cast("double").alias("x"), (F.col("id") % 2).alias("ArrDel15"))
+    models.train_pipeline(rows, Learner(), [VectorAssembler(inputCols=["x"], outputCol="features")])
+    found = [(part, features[0]) for part, features in parts]
+    assert len(found) == 400 and found == sorted(found)
+
+
 def test_importances_are_a_distribution(spark, sf0001, trained):
     imp = model_jobs.feature_importance(spark, sf0001).collect()
     assert all(r.importance >= 0 for r in imp)
