@@ -54,6 +54,20 @@ def test_training_rows_with_like_inputs_lie_together(spark):
     assert len(found) == 400 and found == sorted(found)
 
 
+def test_boosted_trees_train_on_every_core(spark, monkeypatch):
+    seen = []
+
+    class Learner(Estimator):
+        def _fit(self, dataset):
+            seen.append((dataset.rdd.getNumPartitions(), dataset.count()))
+            return SQLTransformer(statement="SELECT * FROM __THIS__")
+
+    monkeypatch.setattr(models, "boosted_trees", lambda max_iter: Learner())
+    rows = spark.range(400).select(*[F.col("id").alias(c) for c in models.BOOSTED_NUMERIC], (F.col("id") % 2).alias("ArrDel15"))
+    models.fit_boosted(rows.coalesce(1))
+    assert seen == [(spark.sparkContext.defaultParallelism, 400)]
+
+
 def test_importances_are_a_distribution(spark, sf0001, trained):
     imp = model_jobs.feature_importance(spark, sf0001).collect()
     assert all(r.importance >= 0 for r in imp)
