@@ -68,6 +68,12 @@ def test_boosted_trees_train_on_every_core(spark, monkeypatch):
     assert seen == [(spark.sparkContext.defaultParallelism, 400)]
 
 
+def test_shapley_sums_up_before_it_shuffles(spark, sf0001, trained):
+    plan = model_jobs.shapley_attribution(spark, sf0001, samples=1)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and plan.count("Exchange hashpartitioning") == 1
+    assert "partial_sum" in plan.partition("Exchange hashpartitioning")[2]
+
+
 def test_importances_are_a_distribution(spark, sf0001, trained):
     imp = model_jobs.feature_importance(spark, sf0001).collect()
     assert all(r.importance >= 0 for r in imp)
