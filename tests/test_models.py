@@ -54,6 +54,33 @@ def test_training_rows_with_like_inputs_lie_together(spark):
     assert len(found) == 400 and found == sorted(found)
 
 
+def longest_method(df) -> int:
+    """Bytes of the longest Java method that Spark generates for DF; Java leaves those over 8000 uncompiled."""
+    debug = getattr(getattr(df.sparkSession._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(df._jdf.queryExecution().executedPlan())
+    return max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size()))
+
+
+def test_model_inputs_and_scores_run_as_compiled_code(spark, sf0001, trained):
+    flights = spark.read.parquet(f"{sf0001}/flight_records.parquet")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # An adaptive plan generates code only as it runs.
+    try:
+        assert 0 < longest_method(training.labelled(models.model_rows(flights))) <= 8000
+        assert 0 < longest_method(model_jobs.score_flights(spark, sf0001)) <= 8000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_scoring_derives_the_history_once_if_it_trains_first(spark, sf0001, monkeypatch):
+    made, trained_on = [], []
+    frame = models.model_frame
+    monkeypatch.setattr(models, "model_frame", lambda *given: made.append(given) or frame(*given))
+    monkeypatch.setattr(model_jobs, "path_exists", lambda *_: False)
+    monkeypatch.setattr(model_jobs, "_train_and_save", lambda spark, rows, path: trained_on.append(rows.count()))
+    _, validation = model_jobs._model_and_validation(spark, sf0001)
+    assert len(made) == 1 and trained_on[0] > 0 and validation.count() > 0
+
+
 def test_boosted_trees_train_on_every_core(spark, monkeypatch):
     seen = []
 
