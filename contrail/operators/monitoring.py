@@ -57,7 +57,8 @@ def alert_thresholds(scored: DataFrame, step: int = 5) -> DataFrame:
     number of thresholds they reach, and these few counts are added up for each threshold.
     """
     thresholds = list(range(step, 100, step))
-    reached = F.size(F.filter(F.array(*map(F.lit, thresholds)), lambda t: C("prob_delayed") * 100 >= t))
+    # Written out: within a lambda, Spark would run the model again for each threshold.
+    reached = sum((F.when(C("prob_delayed") * 100 >= t, 1).otherwise(0) for t in thresholds), F.lit(0))
     buckets = scored.groupBy(reached.alias("reached")).agg(
         count_when(C("label") == 1).alias("delayed"), count_when(C("label") == 0).alias("ontime"))
 

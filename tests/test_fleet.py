@@ -71,3 +71,9 @@ def test_later_values_get_the_place_for_unknown_ones(spark):
     assert places.size == 7
     assert [r[0] for r in later.select(one_hot.active_places(places, inputs)).collect()] == [[0, 4], [2, 3], [2, 6]]
     assert one_hot.fit(later.limit(0), inputs).size == 2
+
+
+def test_alert_thresholds_compute_each_probability_once(spark):
+    flights = spark.range(10).select((F.col("id") % 2).cast("int").alias("label"), F.sqrt(F.col("id") / 10).alias("prob_delayed"))
+    plan = monitoring.alert_thresholds(flights)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("SQRT") == 1 and "AS prob_delayed" in plan
